@@ -208,3 +208,11 @@ def key_digest_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Disagreements between the journal's upstream key digest and its key values."""
     df, ak = _journal(spark, lake_dir)
     return q.key_digest_consistency(df, ak)
+
+
+def flag_commitment_items(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The commitment item feed with quality flag and row and key digests added by its
+    registered key."""
+    lake = Lake(spark, lake_dir)
+    entry = KeyRegistry(lake.table(REGISTRY)).entry(COMMITMENT_ITEM)
+    return q.flag_rows(lake.table(entry.source_table), list(entry.primary_key))

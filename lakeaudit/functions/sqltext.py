@@ -15,15 +15,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One token per match: quoted text, backquoted names, line and block comments, words,
-# white-space runs, then any single character.
+# One token per match: quoted text, backquoted names, line and block comments, the words
+# select and from, a run of any other text that holds none of these nor a bracket, comma or
+# semicolon, then any single character. Keeping the other text in runs keeps the token arrays
+# short, so the depth fold touches little more than the structural tokens.
+KEYWORD_TOKEN = r"(?<![A-Za-z0-9_])(?i:select|from)(?![A-Za-z0-9_])"
 TOKEN_RE = (
     r"'(?:[^']|'')*+'?"
     r"|`(?:[^`]|``)*+`?"
     r"|--[^\r\n]*+"
     r"|/\*(?:[^*]|\*(?!/))*+(?:\*/)?"
-    r"|[A-Za-z0-9_]++"
-    r"|\s++"
+    r"|" + KEYWORD_TOKEN
+    + r"|(?:(?!" + KEYWORD_TOKEN + r")[^'`(),;/\-]|/(?!\*)|-(?!-))++"
     r"|[\s\S]"
 )
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lakeaudit.functions import sqltext as s
 from lakeaudit.functions.names import snake_case_col
+from lakeaudit.session import spread_for_cpu
 
 
 def parse_scripts(df: DataFrame, id_col: str = "query_id", text_col: str = "sql_text") -> DataFrame:
     """Add ``_toks``, ``_bounds`` and ``_items`` (array of ``struct(pos, item, kind)``)."""
-    toks = df.withColumn("_toks", s.tokens(F.col(text_col)))
+    toks = spread_for_cpu(df).withColumn("_toks", s.tokens(F.col(text_col)))
     bounds = toks.withColumn("_bounds", s.select_bounds(F.col("_toks")))
     items = bounds.withColumn("_texts", s.list_items(F.col("_toks"), F.col("_bounds")))
     return items.withColumn(

@@ -46,3 +46,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Used before CPU-heavy per-row work (SQL text analysis) on inputs that are small on disk
+    but expensive per row; inputs that already have enough partitions are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -193,3 +193,33 @@ def snake_case_journal(spark: SparkSession, lake_dir: str) -> DataFrame:
 def snake_case_registry_keys(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Registered key column names with their snake_case forms."""
     return profile.identifier_snake_names(Lake(spark, lake_dir).table(REGISTRY))
+
+
+CDC_SOURCE_SCAN_SQL = "SELECT * FROM commitment_item_cdc"
+CDC_DELETED_KEYS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY FinancialManagementArea, FinMgmtAreaFiscalYear, CommitmentItem, ValidityStartDate
+    ORDER BY _commit_version DESC, _commit_timestamp DESC,
+             CASE _change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2
+                               WHEN 'insert' THEN 1 ELSE 0 END DESC) AS rn
+  FROM commitment_item_cdc WHERE _change_type <> 'update_preimage')
+SELECT FinancialManagementArea, FinMgmtAreaFiscalYear, CommitmentItem, ValidityStartDate,
+       _commit_version AS deleted_version, _commit_timestamp AS deleted_at
+FROM r WHERE rn = 1 AND _change_type = 'delete'
+"""
+CDC_SNAPSHOT_AS_OF_SQL = CDC_LATEST_BY_KEY_SQL.replace(
+    "WHERE _change_type <> 'update_preimage'",
+    "WHERE _change_type <> 'update_preimage' AND _commit_timestamp <= TIMESTAMP '2025-12-31 23:59:59.999999'",
+)
+REQUIRED_FIELDS_AUDIT_SQL = """
+SELECT * FROM (VALUES
+  (1, 'FinancialManagementArea', true, (SELECT count(*) FILTER (WHERE FinancialManagementArea IS NULL) FROM commitment_item_cdc)),
+  (2, 'FinMgmtAreaFiscalYear', true, (SELECT count(*) FILTER (WHERE FinMgmtAreaFiscalYear IS NULL) FROM commitment_item_cdc)),
+  (3, 'CommitmentItem', true, (SELECT count(*) FILTER (WHERE CommitmentItem IS NULL) FROM commitment_item_cdc)),
+  (4, 'ValidityStartDate', true, (SELECT count(*) FILTER (WHERE ValidityStartDate IS NULL) FROM commitment_item_cdc)),
+  (5, '_dt_ingest', true, (SELECT count(*) FILTER (WHERE _dt_ingest IS NULL) FROM commitment_item_cdc)),
+  (6, '_quality_ak', false, NULL::BIGINT),
+  (7, 'row_sha2', false, NULL::BIGINT),
+  (8, 'ak_sha2', false, NULL::BIGINT)) AS v(pos, field, present, null_count)
+"""

@@ -151,3 +151,97 @@ def database_maintenance_report(
                 )
             )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# Plain SQL statements of the file accounting, used to check the jobs above on small lakes.
+_FILE_STATE_SQL = """
+WITH t AS (SELECT database, table_name, location FROM catalog_objects WHERE object_type <> 'VIEW'),
+l AS (
+  SELECT c.*, t.location,
+         CASE WHEN url_decode(c.path) LIKE 'file:%'
+              THEN regexp_replace(url_decode(c.path), '^file:///', 'file:/')
+              ELSE t.location || '/' || url_decode(c.path) END AS full_path
+  FROM commit_log c JOIN t USING (database, table_name)),
+s AS (
+  SELECT database, table_name, location, full_path,
+         arg_max(action, version) AS last_action,
+         arg_max(commit_ts, version) AS last_ts,
+         arg_max(size_bytes, version) FILTER (WHERE action = 'add') AS add_size,
+         max(version) FILTER (WHERE action = 'add') AS add_version
+  FROM l GROUP BY ALL),
+f AS (
+  SELECT f.*, t.database, t.table_name, t.location,
+         list_bool_or(list_transform(string_split(substr(f.path, length(t.location) + 2), '/'),
+           lambda x: (starts_with(x, '_') OR starts_with(x, '.')) AND NOT contains(x, '='))) AS hidden
+  FROM file_listing f JOIN t ON starts_with(f.path, t.location || '/'))
+"""
+
+LIVE_FILES_SNAPSHOT_SQL = _FILE_STATE_SQL + """
+SELECT database, table_name, full_path AS path, add_size AS size_bytes, add_version AS added_version
+FROM s WHERE last_action = 'add'
+"""
+
+ORPHAN_FILES_SQL = _FILE_STATE_SQL + """
+SELECT database, table_name, path, size_bytes, modification_time FROM f
+WHERE NOT hidden AND NOT EXISTS (
+  SELECT 1 FROM l WHERE l.database = f.database AND l.table_name = f.table_name AND l.full_path = f.path)
+"""
+
+MISSING_LIVE_FILES_SQL = _FILE_STATE_SQL + """
+SELECT database, table_name, full_path AS path, add_size AS size_bytes, add_version AS added_version
+FROM s WHERE last_action = 'add' AND full_path NOT IN (SELECT path FROM file_listing)
+"""
+
+VACUUM_CANDIDATES_SQL = _FILE_STATE_SQL + """
+SELECT f.database, f.table_name, f.path, f.size_bytes,
+       CASE WHEN s.full_path IS NULL THEN 'untracked' ELSE 'removed' END AS reason
+FROM f LEFT JOIN s ON s.database = f.database AND s.table_name = f.table_name AND s.full_path = f.path
+WHERE NOT f.hidden AND (
+  (s.full_path IS NOT NULL AND s.last_action = 'remove' AND s.last_ts < TIMESTAMP '2026-12-25 00:00:00')
+  OR (s.full_path IS NULL AND f.modification_time < TIMESTAMP '2026-12-25 00:00:00'))
+"""
+
+TABLE_FILE_PROFILE_SQL = _FILE_STATE_SQL + """
+SELECT t.database, t.table_name,
+       coalesce((SELECT count(*) FROM f WHERE f.database = t.database AND f.table_name = t.table_name AND NOT hidden), 0) AS listed_files,
+       coalesce((SELECT sum(size_bytes) FROM f WHERE f.database = t.database AND f.table_name = t.table_name AND NOT hidden), 0)::BIGINT AS listed_bytes,
+       coalesce((SELECT count(*) FROM s WHERE s.database = t.database AND s.table_name = t.table_name AND last_action = 'add'), 0) AS live_files,
+       coalesce((SELECT sum(add_size) FROM s WHERE s.database = t.database AND s.table_name = t.table_name AND last_action = 'add'), 0)::BIGINT AS live_bytes,
+       coalesce((SELECT count(*) FROM s WHERE s.database = t.database AND s.table_name = t.table_name AND last_action = 'add' AND add_size < 134217728), 0) AS small_live_files
+FROM t
+"""
+
+COMPACTION_PLAN_SQL = _FILE_STATE_SQL + """
+SELECT database, table_name,
+       coalesce(regexp_extract(substr(full_path, length(location) + 2), '^(.*)/[^/]*$', 1), '') AS partition_dir,
+       count(*) AS small_files, sum(add_size)::BIGINT AS small_bytes,
+       ceil(sum(add_size) / 1073741824)::BIGINT AS planned_files
+FROM s WHERE last_action = 'add' AND add_size < 134217728
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+MAINTENANCE_TARGETS_SQL = """
+SELECT database, table_name, location,
+       '`' || replace(database, '`', '``') || '`.`' || replace(table_name, '`', '``') || '`' AS quoted_name
+FROM catalog_objects
+WHERE database IN ('bronze_stg', 'bronze', 'silver', 'audit') AND object_type <> 'VIEW'
+"""
+
+STORAGE_GROWTH_BY_DAY_SQL = _FILE_STATE_SQL + """,
+sized AS (
+  SELECT database, table_name, CAST(commit_ts AS DATE) AS day, action,
+         CASE WHEN action = 'remove' THEN coalesce(size_bytes,
+              (SELECT arg_max(a.size_bytes, a.version) FROM l a
+               WHERE a.database = l.database AND a.table_name = l.table_name AND a.full_path = l.full_path
+                 AND a.action = 'add' AND a.version < l.version), 0)
+              ELSE size_bytes END AS size
+  FROM l),
+daily AS (
+  SELECT database, table_name, day,
+         coalesce(sum(size) FILTER (WHERE action = 'add'), 0)::BIGINT AS bytes_added,
+         coalesce(sum(size) FILTER (WHERE action = 'remove'), 0)::BIGINT AS bytes_removed
+  FROM sized GROUP BY ALL)
+SELECT database, table_name, day, bytes_added, bytes_removed, bytes_added - bytes_removed AS net_bytes,
+       sum(bytes_added - bytes_removed) OVER (PARTITION BY database, table_name ORDER BY day)::BIGINT AS live_bytes_end
+FROM daily
+"""

@@ -216,3 +216,22 @@ def flag_commitment_items(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     entry = KeyRegistry(lake.table(REGISTRY)).entry(COMMITMENT_ITEM)
     return q.flag_rows(lake.table(entry.source_table), list(entry.primary_key))
+
+
+DQ_CLEAN_ROWS_SQL = "SELECT * FROM journal_entry_cdc WHERE _quality_ak IS NOT DISTINCT FROM ''"
+DQ_QUARANTINE_SQL = "SELECT * FROM journal_entry_cdc WHERE _quality_ak IS DISTINCT FROM ''"
+DQ_STAMP_RUN_SQL = """
+SELECT *, 'bronze_stg' AS schema, 'journal_entry_cdc' AS from_table, 'test12345' AS job_id,
+       'test12345' AS run_id, 'dev' AS environment
+FROM journal_entry_cdc WHERE _quality_ak IS DISTINCT FROM ''
+"""
+AK_HASH_CONSISTENCY_SQL = """
+WITH p AS (SELECT DISTINCT CompanyCode, FiscalYear, AccountingDocument, LedgerGLLineItem, ak_sha2
+           FROM journal_entry_cdc)
+SELECT 'shared_digest' AS issue, ak_sha2, NULL::VARCHAR[] AS ak_keys_values, count(*) AS n
+FROM p GROUP BY ak_sha2 HAVING count(*) > 1
+UNION ALL
+SELECT 'unstable_digest', NULL, [CompanyCode, CAST(FiscalYear AS VARCHAR), AccountingDocument, LedgerGLLineItem],
+       count(*)
+FROM p GROUP BY CompanyCode, FiscalYear, AccountingDocument, LedgerGLLineItem HAVING count(*) > 1
+"""

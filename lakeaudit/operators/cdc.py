@@ -104,3 +104,21 @@ def key_version_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min(VERSION).alias("first_version"),
         F.max(VERSION).alias("last_version"),
     )
+
+
+def unpaired_images(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Update images without their partner: a pre-image with no post-image of the same key and
+    version, or a post-image with no pre-image. Counted per key and version in one partial
+    aggregation, so no row is joined back."""
+    pre = F.col(CHANGE_TYPE) == "update_preimage"
+    post = F.col(CHANGE_TYPE) == "update_postimage"
+    per_version = (
+        df.where(pre | post)
+        .groupBy(*[quoted(k) for k in keys], VERSION)
+        .agg(F.count_if(pre).alias("preimages"), F.count_if(post).alias("postimages"))
+    )
+    issue = (
+        F.when(F.col("postimages") == 0, F.lit("missing_postimage"))
+        .when(F.col("preimages") == 0, F.lit("missing_preimage"))
+    )
+    return per_version.select("*", issue.alias("issue")).where(F.col("issue").isNotNull())

@@ -223,3 +223,23 @@ SELECT * FROM (VALUES
   (7, 'row_sha2', false, NULL::BIGINT),
   (8, 'ak_sha2', false, NULL::BIGINT)) AS v(pos, field, present, null_count)
 """
+
+
+def unpaired_images_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Update images of the journal without their partner image."""
+    df, keys = _registered(spark, lake_dir, JOURNAL)
+    return cdc.unpaired_images(df, keys)
+
+
+CDC_UNPAIRED_IMAGES_SQL = """
+SELECT CompanyCode, FiscalYear, AccountingDocument, LedgerGLLineItem, _commit_version,
+       count(*) FILTER (WHERE _change_type = 'update_preimage') AS preimages,
+       count(*) FILTER (WHERE _change_type = 'update_postimage') AS postimages,
+       CASE WHEN count(*) FILTER (WHERE _change_type = 'update_postimage') = 0 THEN 'missing_postimage'
+            ELSE 'missing_preimage' END AS issue
+FROM journal_entry_cdc
+WHERE _change_type IN ('update_preimage', 'update_postimage')
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE _change_type = 'update_postimage') = 0
+    OR count(*) FILTER (WHERE _change_type = 'update_preimage') = 0
+"""

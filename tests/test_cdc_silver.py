@@ -127,3 +127,18 @@ def test_registry_key_audit(spark, odd_dir):
         "SELECT count(*) FILTER (WHERE FinancialManagementArea IS NULL) FROM commitment_item_cdc"
     ).fetchall()[0][0]
     assert ci["null_count"] == expected
+
+
+def test_unpaired_images_match_sql(spark, odd_dir):
+    got = cdc_reports.unpaired_images_report(spark, odd_dir).collect()
+    expected = duck(odd_dir, ["journal_entry_cdc"]).sql(cdc_reports.CDC_UNPAIRED_IMAGES_SQL).fetchall()
+    assert bag(got) == bag(expected)
+
+
+def test_key_collisions_after_typing(spark):
+    schema = "k string, v string, _change_type string, _commit_version bigint, _commit_timestamp timestamp_ntz, _dt_ingest string"
+    ts = dt.datetime(2025, 1, 1)
+    # Made-up keys for the test: '' and ' ' both become NULL in silver; 'a' stays alone.
+    rows = [(" ", "x", "insert", 1, ts, "d"), ("", "y", "insert", 1, ts, "d"), ("a", "z", "insert", 1, ts, "d")]
+    out = sv.key_collisions(spark.createDataFrame(rows, schema), sv.SilverSpec(keys=("k",)))
+    assert [tuple(r) for r in out.collect()] == [(None, 2)]

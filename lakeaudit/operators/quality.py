@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeaudit.functions.text import (
-    as_text,
     digest,
     from_text,
     name_array,
@@ -313,9 +312,3 @@ def key_digest_consistency(df: DataFrame, ak: Sequence[str]) -> DataFrame:
         "n",
     )
     return shared.unionByName(unstable)
-
-
-def text_of_columns(df: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Text forms of the named columns, for callers that pack or compare values."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return [as_text(quoted(n), types[n]) for n in names]

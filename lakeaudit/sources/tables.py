@@ -122,7 +122,3 @@ def append_evolve(spark: SparkSession, name: str, batch: DataFrame, root: str |
         ]
     )
     aligned.write.mode("append").insertInto(name)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,84 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
 
     tables.replace_table(spark, name, current.coalesce(n_files), check=same_rows)
     return spark.table(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {tables.quote_name(name)}").collect()
+    location = next((r["data_type"] for r in detail if r["col_name"] == "Location"), None)
+    if not location:
+        raise CompactionRefused(f"{name} has no storage location")
+    return location.rstrip("/")
+
+
+def storage_root(location: str) -> str:
+    """Folder holding every version of a table written by :func:`tables.replace_table` (the
+    parent of a ``v-...`` version folder); the location itself for other tables."""
+    head, _, last = location.rpartition("/")
+    return head if last.startswith("v-") else location
+
+
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, length, modificationTime)`` of every file below ``folder``; contents not read."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length", "modificationTime")
+    )
+
+
+def vacuum_report(
+    spark: SparkSession, name: str, as_of: dt.datetime, retention: dt.timedelta = dt.timedelta(days=7)
+) -> DataFrame:
+    """Files of table ``name`` that its current version does not use and that were last written
+    before ``as_of - retention``: older version folders left by replacements and compactions.
+    Reports only; nothing is deleted."""
+    location = table_location(spark, name)
+    root = storage_root(location)
+    if root == location:
+        return spark.createDataFrame([], "path string, length bigint, modificationTime timestamp")
+    cutoff = F.lit(as_of - retention).cast("timestamp")
+    files = listed_files(spark, root)
+    return files.where(~F.col("path").startswith(location + "/") & (F.col("modificationTime") < cutoff))
+
+
+def maintain_databases(
+    spark: SparkSession,
+    databases,
+    as_of: dt.datetime,
+    retention: dt.timedelta = dt.timedelta(days=7),
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Profile, compact, then report vacuum candidates for every table of ``databases``.
+
+    Views are skipped and names are quoted. Steps run table by table (each one a distributed
+    job); a failing step is returned as data (status ``error`` and its message) and the job
+    carries on with the next step and table. Nothing is deleted.
+    """
+    rows = []
+    for db in databases:
+        for t in spark.catalog.listTables(db):
+            if t.isTemporary or (t.tableType or "").upper() == "VIEW":
+                continue
+            name = f"{db}.{t.name}"
+
+            def measure(df: DataFrame):
+                m = df.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).first()
+                return int(m["n"]), int(m["b"] or 0)
+
+            steps = (
+                ("profile", lambda: measure(listed_files(spark, table_location(spark, name)))),
+                ("compact", lambda: (compact_table(spark, name, target_bytes), measure(listed_files(spark, table_location(spark, name))))[1]),
+                ("vacuum", lambda: measure(vacuum_report(spark, name, as_of, retention))),
+            )
+            for step, run in steps:
+                try:
+                    files, size = run()
+                    rows.append((db, t.name, step, "ok", None, files, size))
+                except Exception as exc:  # a failed step is reported as data
+                    rows.append((db, t.name, step, "error", f"{type(exc).__name__}: {exc}"[:1000], None, None))
+    return spark.createDataFrame(
+        rows,
+        "database string, table_name string, step string, status string, error string, files bigint, bytes bigint",
+    )

@@ -153,3 +153,20 @@ def test_lineage_stream_and_folder_scan(spark):
     assert scanned == {"a.sql": texts["a.sql"], "b.sql": texts["b.sql"]}
     lineage = L.item_lineage(read_sql_folder(spark, folder), id_col="file_name")
     assert bag(lineage.collect()) == bag([("a.sql", 1, "plain", "x", "x"), ("a.sql", 2, "plain", "y", "z"), ("b.sql", 1, "cast", "q", "r")])
+
+
+def test_maintain_databases_compacts_and_reports_old_versions(spark):
+    db = unique_name("upkeep")
+    spark.sql(f"CREATE DATABASE {db}")
+    rows = spark.range(0, 5000).selectExpr("id", "cast(id % 7 as string) as v")
+    tables.replace_table(spark, f"{db}.facts", rows.repartition(20))
+    tables.replace_table(spark, f"{db}.facts", rows.repartition(30))  # leaves an older version
+    spark.sql(f"CREATE VIEW {db}.facts_view AS SELECT * FROM {db}.facts")
+    out = table_jobs.maintain_databases(spark, [db], as_of=dt.datetime(2999, 1, 1))
+    got = {(r["table_name"], r["step"]): (r["status"], r["files"]) for r in out.collect()}
+    assert set(got) == {("facts", "profile"), ("facts", "compact"), ("facts", "vacuum")}
+    assert all(status == "ok" for status, _ in got.values())
+    assert got[("facts", "profile")][1] >= 30
+    assert got[("facts", "compact")][1] <= 3  # data file plus write markers
+    assert got[("facts", "vacuum")][1] >= 50  # both replaced versions
+    assert bag(spark.table(f"{db}.facts").collect()) == bag(rows.collect())

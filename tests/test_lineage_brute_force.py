@@ -122,7 +122,6 @@ def references(text):
 
 
 def item_source(item):
-    low = item.lower()
     if re.match(r"(?i)^(try_)?cast\s*\(", item):
         open_at, depth = item.index("("), 0
         close = None
@@ -142,7 +141,6 @@ def item_source(item):
         return refs[0] if refs else None
     if re.fullmatch(r"(?:[A-Za-z0-9_]+\s*\.\s*)*\*", item):
         return "*"
-    del low
     refs = references(item)
     return refs[0] if refs else None
 
@@ -163,3 +161,76 @@ def test_items_and_sources_match_python_reading(spark, data_root):
                 assert got_cols[r["query_id"]] == cols, r["query_id"]
             else:
                 assert r["query_id"] not in got_cols
+
+
+def output_name(item):
+    m = re.search(r"(?is)(?<![A-Za-z0-9_.])as\s+([A-Za-z0-9_]+)$", item)
+    depth = item.count("(") - item.count(")")
+    if m and depth == 0:
+        return m.group(1)
+    if re.fullmatch(r"[A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*", item) and item.lower() not in KEYWORDS \
+            and not re.fullmatch(r"[0-9]+(\.[0-9]+)*", item):
+        return item.split(".")[-1]
+    return None
+
+
+def is_reference(name):
+    return name.lower() not in KEYWORDS and not re.fullmatch(r"[0-9]+(\.[0-9]+)*", name)
+
+
+def renames(item):
+    """(source, alias) made by one item, or None."""
+    if re.match(r"(?i)^(try_)?cast\s*\(", item):
+        src = item_source(item)
+        open_at, depth, close = item.index("("), 0, None
+        for j in range(open_at + 1, len(item)):
+            if item[j] == "(":
+                depth += 1
+            elif item[j] == ")":
+                if depth == 0:
+                    close = j
+                    break
+                depth -= 1
+        alias = None
+        if close is not None:
+            m = re.search(r"(?is)(?<![A-Za-z0-9_.])as\s+([A-Za-z0-9_]+)$", item[close + 1:])
+            alias = m.group(1) if m else None
+        return (src, alias) if src and alias and src != alias else None
+    if re.match(r"(?i)^case(?![A-Za-z0-9_])", item):
+        m = re.match(r"(?is)^case\s+when\s+((?:[A-Za-z0-9_]+\.)*([A-Za-z0-9_]+))\s+is\s+null\s+then\s+null\b"
+                     r".*(?<![A-Za-z0-9_.])end\s+as\s+([A-Za-z0-9_]+)$", item)
+        if m and is_reference(m.group(1)) and m.group(2) != m.group(3):
+            return (m.group(2), m.group(3))
+        return None
+    m = re.match(r"(?is)^((?:[A-Za-z0-9_]+\.)*([A-Za-z0-9_]+))\s+as\s+([A-Za-z0-9_]+)$", item)
+    if m and is_reference(m.group(1)) and m.group(2) != m.group(3):
+        return (m.group(2), m.group(3))
+    return None
+
+
+def snake(name):
+    return re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", name)).lower()
+
+
+def test_renames_and_output_names_match_python_reading(spark, data_root):
+    scripts = scripts_table(Lake(spark, f"{data_root}/sf0.01").table("sql_scripts"))
+    rows = scripts.collect()
+    got_maps = {r["query_id"]: r["aliases"] for r in L.alias_map(scripts).collect()}
+    got_collisions = {(r["query_id"], r["snake_name"]): r["names"] for r in L.snake_case_collisions(scripts).collect()}
+    exp_collisions = {}
+    for r in rows:
+        items = select_items(r["sql_text"])
+        pairs = [renames(x) for x in items]
+        expected = {}
+        for p in pairs:
+            if p:
+                expected[p[0]] = p[1]
+        assert got_maps.get(r["query_id"]) == (expected or None), r["query_id"]
+        names = sorted({n for n in (output_name(x) for x in items) if n is not None})
+        groups = {}
+        for n in names:
+            groups.setdefault(snake(n), set()).add(n)
+        for s, ns in groups.items():
+            if len(ns) > 1:
+                exp_collisions[(r["query_id"], s)] = sorted(ns)
+    assert got_collisions == exp_collisions

@@ -37,16 +37,17 @@ def latest_changes(df: DataFrame, keys: Sequence[str], keep_deletes: bool = Fals
     """The winning change per key: highest version, then later commit time, then change type.
 
     Pre-images are ignored. Keys whose winner is a delete are dropped unless ``keep_deletes``.
-    ``max_by`` is a partial aggregate, so every map task keeps one candidate per key and a hot
-    key never travels whole through the shuffle.
+    The winner is ``max(struct(order, row))``: a partial aggregate, so every map task keeps one
+    candidate per key and a hot key never travels whole through the shuffle; rows still tied
+    on the order (exact repeats) resolve deterministically.
     """
     cols = list(df.columns)
     order = F.struct(F.col(VERSION), F.col(COMMIT_TS), change_rank())
     winners = (
         df.where(F.col(CHANGE_TYPE) != "update_preimage")
         .groupBy(*[quoted(k).alias(k) for k in keys])
-        .agg(F.max_by(F.struct(*[quoted(c) for c in cols]), order).alias("_w"))
-        .select("_w.*")
+        .agg(F.max(F.struct(order.alias("o"), F.struct(*[quoted(c) for c in cols]).alias("r"))).alias("_w"))
+        .select("_w.r.*")
     )
     if not keep_deletes:
         winners = winners.where(F.col(CHANGE_TYPE) != "delete")

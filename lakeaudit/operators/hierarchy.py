@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,14 @@ def _parent(col: str = PARENT):
     return F.when(p.isNull() | (p == ""), F.lit(None).cast("string")).otherwise(p)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and save it to the checkpoint folder, cutting its lineage."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
+
+
 def resolve_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Every node with ``status`` (``root``, ``missing_parent`` or ``cycle``), ``root_node``,
     ``depth`` and ``path`` (root first, node last; set when status is ``root``).
@@ -55,7 +64,7 @@ def resolve_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         _parent().alias("top_parent"),
         F.array(F.col(NODE)).alias("path"),
     ).withColumn("status", F.when(F.col("top_parent").isNull(), F.lit("root")).otherwise(F.lit("open")))
-    state = state.checkpoint()
+    state = _materialize(state)
     for _ in range(max_rounds):
         if state.where(F.col("status") == "open").limit(1).count() == 0:
             break
@@ -89,7 +98,7 @@ def resolve_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("_l_node").isNull(), F.col("path")).otherwise(joined_path).alias("path"),
             status.alias("status"),
         )
-        state = done.unionByName(advanced).checkpoint()
+        state = _materialize(done.unionByName(advanced))
     else:
         raise RuntimeError(f"hierarchy not resolved after {max_rounds} rounds")
     return state.select(

@@ -254,29 +254,37 @@ def issue_rate_by_day(df: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
-    """Distinct rows that occur more than once (all columns, NULLs equal) with ``copies``."""
-    cols = [quoted(c) for c in df.columns]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Distinct rows that occur more than once (all columns, NULLs equal) with ``copies``.
+
+    The whole row is grouped as one struct key, which keeps the generated aggregation code
+    small for wide tables; the count is partially aggregated, so a row repeated many times is
+    collapsed on the map side.
+    """
+    row = F.struct(*[quoted(c) for c in df.columns]).alias("_r")
+    return (
+        df.groupBy(row)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("_r.*", "copies")
+    )
 
 
 def duplicate_key_groups(df: DataFrame, ak: Sequence[str], ts: str = "_commit_timestamp") -> DataFrame:
     """AK tuples without NULL parts that occur in more than one row.
 
-    ``rows`` counts the rows, ``distinct_rows`` the distinct full rows among them, and
-    ``first_commit`` / ``last_commit`` bound their commit times. Full rows are collapsed first
-    (partial aggregation), then grouped by key.
+    ``rows`` counts the rows, ``distinct_rows`` the distinct full rows among them (NULLs equal),
+    and ``first_commit`` / ``last_commit`` bound their commit times. The distinct count is one
+    distinct aggregate over the struct of the other columns, which Spark evaluates in two partial
+    aggregation steps.
     """
     require_columns(df, list(ak) + [ts], "table")
-    distinct_rows = (
-        df.where(~any_null(ak))
-        .groupBy(*[quoted(c) for c in df.columns])
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    rest = [c for c in df.columns if c not in ak]
     return (
-        distinct_rows.groupBy(*[quoted(k) for k in ak])
+        df.where(~any_null(ak))
+        .groupBy(*[quoted(k) for k in ak])
         .agg(
-            F.sum("_copies").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct(*[quoted(c) for c in rest])).alias("distinct_rows"),
             F.min(quoted(ts)).alias("first_commit"),
             F.max(quoted(ts)).alias("last_commit"),
         )

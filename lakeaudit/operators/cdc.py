@@ -93,15 +93,13 @@ def late_changes(df: DataFrame, table_name: str) -> DataFrame:
 def key_version_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: rows, distinct (version, change type) pairs, first and last version.
 
-    Counted in two partial aggregations (per key and change, then per key), so a hot key is
-    reduced map-side before it is shuffled.
+    One aggregate with a single distinct count; Spark splits it into a partial aggregation per
+    key and change followed by one per key, so a hot key is reduced map-side before it is
+    shuffled.
     """
-    per_change = df.groupBy(*[quoted(k) for k in keys], VERSION, CHANGE_TYPE).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return per_change.groupBy(*[quoted(k) for k in keys]).agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("changes"),
+    return df.groupBy(*[quoted(k) for k in keys]).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(VERSION, CHANGE_TYPE)).alias("changes"),
         F.min(VERSION).alias("first_version"),
         F.max(VERSION).alias("last_version"),
     )

@@ -54,6 +54,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     Used before CPU-heavy per-row work (SQL text analysis) on inputs that are small on disk
     but expensive per row; inputs that already have enough partitions are left as they are.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

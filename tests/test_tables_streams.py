@@ -106,16 +106,17 @@ def test_quarantine_stream_survives_restart(spark, odd_dir):
     ak = ["CompanyCode", "FiscalYear", "AccountingDocument", "LedgerGLLineItem"]
     run = q.RunInfo("bronze_stg", "journal_entry_cdc", "j", "r", "dev")
     base = tempfile.mkdtemp(prefix="qstream-")
-    landing, ck, body_dir, header_dir = (os.path.join(base, x) for x in ("in", "ck", "body", "header"))
+    landing, ck, body_dir = (os.path.join(base, x) for x in ("in", "ck", "body"))
+    header_table = f"audit.{unique_name('stream_header')}"
     first = F.col("_commit_version") % 2 == 0
     _land(src.where(first), landing, 2)
-    streams.quarantine_stream(spark, landing, src.schema, ak, run, body_dir, header_dir, ck, max_files_per_trigger=1)
-    streams.quarantine_stream(spark, landing, src.schema, ak, run, body_dir, header_dir, ck)  # nothing new
+    streams.quarantine_stream(spark, landing, src.schema, ak, run, body_dir, header_table, ck, max_files_per_trigger=1)
+    streams.quarantine_stream(spark, landing, src.schema, ak, run, body_dir, header_table, ck)  # nothing new
     _land(src.where(~first), landing, 2)
-    streams.quarantine_stream(spark, landing, src.schema, ak, run, body_dir, header_dir, ck, max_files_per_trigger=1)
+    streams.quarantine_stream(spark, landing, src.schema, ak, run, body_dir, header_table, ck, max_files_per_trigger=1)
     expected = q.body(q.quarantined_rows(src), ak, run)
     assert bag(streams.stream_body(spark, body_dir).collect()) == bag(expected.collect())
-    assert bag(streams.running_header(spark, header_dir).collect()) == bag(q.header(expected).collect())
+    assert bag(streams.running_header(spark, header_table).collect()) == bag(q.header(expected).collect())
 
 
 def test_upsert_stream_out_of_order_equals_full_refresh(spark, odd_dir):

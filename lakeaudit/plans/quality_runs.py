@@ -7,6 +7,7 @@ append-only: a rerun appends again and nothing is replaced.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from lakeaudit.sources import tables
 from lakeaudit.sources.lake import KeyRegistry, Lake, TableNotFound
 
 AUDIT_DB = "audit"
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -52,7 +54,12 @@ def run_quarantine(
     counts = obs.get
     header = q.header(q.stamp_run(q.quarantined_rows(df).select(q.INGEST, q.FLAG), run)).checkpoint()
     tables.append_evolve(spark, header_table, header)
-    return RunResult(header, int(counts.get("clean_rows", 0)), int(counts.get("quarantined_rows", 0)))
+    result = RunResult(header, int(counts.get("clean_rows", 0)), int(counts.get("quarantined_rows", 0)))
+    log.info(
+        "quarantine of %s (run %s): %d clean rows, %d quarantined rows appended to %s",
+        run.from_table, run.run_id, result.clean_rows, result.quarantined_rows, body_table,
+    )
+    return result
 
 
 def quarantine_journal(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,14 +112,19 @@ def sweep_registry(
         if any(k not in df.columns for k in e.primary_key):
             rows.append((e.table_name, e.source_table, "missing_columns", None, None, None))
             continue
+        flagged = None
         try:
             if q.FLAG not in df.columns:
-                df = q.flag_rows(df, list(e.primary_key))
+                # flagged once, then read by both the body and the header step
+                flagged = df = q.flag_rows(df, list(e.primary_key)).persist(StorageLevel.MEMORY_AND_DISK)
             run = q.RunInfo(schema, e.source_table, job_id, run_id, environment)
             r = run_quarantine(spark, df, list(e.primary_key), run, body_table, header_table)
             counts = (r.clean_rows + r.quarantined_rows, r.clean_rows, r.quarantined_rows)
         except Exception as exc:  # one failing table must not stop the sweep
             status = f"error: {type(exc).__name__}: {exc}"[:500]
+        finally:
+            if flagged is not None:
+                flagged.unpersist()
         rows.append((e.table_name, e.source_table, status, *counts))
     return spark.createDataFrame(
         rows,

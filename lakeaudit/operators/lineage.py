@@ -279,3 +279,28 @@ def snake_case_collisions(df: DataFrame) -> DataFrame:
         return s.let(pairs, by_snake)
 
     return p.select("query_id", F.inline(s.let(names, groups))).where(F.size("names") > 1)
+
+
+def column_impact(df: DataFrame) -> DataFrame:
+    """Impact of each bronze column: the objects whose scripts select it.
+
+    One row per source table and source column (``*`` skipped): ``targets``, the distinct
+    objects created by scripts selecting it, sorted; ``scripts``, the number of such scripts.
+    Scripts without a CREATE target count under no target. Per-script columns are made
+    distinct before the shuffle, which is partially aggregated.
+    """
+    p = parse_scripts(df).where(F.size("_items") > 0)
+    prefix = F.when(
+        F.col("_bounds.sel").isNotNull(),
+        F.array_join(F.slice("_toks", F.lit(1), F.col("_bounds.sel") - 1), ""),
+    ).otherwise(F.array_join("_toks", ""))
+    used = p.select(
+        "query_id",
+        s.create_target(prefix).alias("target_object"),
+        s.source_table(F.col("_toks"), F.col("_bounds")).alias("source_table"),
+        F.explode(F.array_distinct(_sources(F.col("_items")))).alias("source_column"),
+    ).where(F.col("source_column") != "*")
+    return used.groupBy("source_table", "source_column").agg(
+        F.array_sort(F.collect_set("target_object")).alias("targets"),
+        F.count(F.lit(1)).alias("scripts"),
+    )

@@ -91,3 +91,8 @@ def schema_check_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each selected column checked against the bronze table its script reads."""
     lake = Lake(spark, lake_dir)
     return L.schema_check(_scripts(spark, lake_dir), bronze_columns(spark, lake))
+
+
+def column_impact_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Objects built from each bronze column, for impact analysis of column changes."""
+    return L.column_impact(_scripts(spark, lake_dir))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import bag
 from lakeaudit.operators import lineage as L
+from lakeaudit.sources.lake import Lake
+from lakeaudit.sources.sql_corpus import scripts_table
 
 
 def scripts(spark, texts):
@@ -143,3 +145,18 @@ def test_lineage_never_fails_on_arbitrary_text(spark, texts):
     L.selected_columns(df).collect()
     L.alias_map(df).collect()
     L.table_lineage(df).collect()
+
+
+def test_column_impact_composes_table_and_column_lineage(spark, sf001):
+    df = scripts_table(Lake(spark, sf001).table("sql_scripts"))
+    tables = {r["query_id"]: (r["target_object"], r["source_table"]) for r in L.table_lineage(df).collect()}
+    expected = {}
+    for r in L.selected_columns(df).collect():
+        target, source = tables[r["query_id"]]
+        for c in set(r["columns"]) - {"*"}:
+            entry = expected.setdefault((source, c), [set(), 0])
+            if target is not None:
+                entry[0].add(target)
+            entry[1] += 1
+    got = {(r["source_table"], r["source_column"]): [set(r["targets"]), r["scripts"]] for r in L.column_impact(df).collect()}
+    assert got == expected

@@ -243,3 +243,15 @@ GROUP BY ALL
 HAVING count(*) FILTER (WHERE _change_type = 'update_postimage') = 0
     OR count(*) FILTER (WHERE _change_type = 'update_preimage') = 0
 """
+SNAKE_CASE_IDENTIFIERS_SQL = r"""
+SELECT table_name, CAST(pos AS INTEGER) AS pos, key_name,
+       lower(regexp_replace(regexp_replace(key_name, '([A-Z]+)([A-Z][a-z])', '\1_\2', 'g'),
+                            '([a-z0-9])([A-Z])', '\1_\2', 'g')) AS snake_name
+FROM (SELECT table_name, unnest(primary_key) AS key_name, generate_subscripts(primary_key, 1) AS pos
+      FROM key_registry)
+"""
+HOT_KEY_REPORT_SQL = """
+SELECT CompanyCode, count(*) / sum(count(*)) OVER () AS share
+FROM journal_entry_cdc GROUP BY CompanyCode
+QUALIFY count(*) / sum(count(*)) OVER () >= 0.05
+"""

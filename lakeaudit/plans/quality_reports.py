@@ -235,3 +235,51 @@ SELECT 'unstable_digest', NULL, [CompanyCode, CAST(FiscalYear AS VARCHAR), Accou
        count(*)
 FROM p GROUP BY CompanyCode, FiscalYear, AccountingDocument, LedgerGLLineItem HAVING count(*) > 1
 """
+
+
+# Columns of the journal feed in table order, for the SQL statements below.
+JOURNAL_COLUMNS = (
+    "CompanyCode", "FiscalYear", "AccountingDocument", "LedgerGLLineItem", "GLAccount",
+    "CostCenter", "WBSElement", "FundsCenter", "CommitmentItem", "PostingDate",
+    "AmountInCompanyCodeCurrency", "CompanyCodeCurrency", "DebitCreditCode", "DocumentItemText",
+    "_change_type", "_commit_version", "_commit_timestamp", "_dt_ingest", "_quality_ak",
+    "row_sha2", "ak_sha2",
+)
+JOURNAL_KEY = ("CompanyCode", "FiscalYear", "AccountingDocument", "LedgerGLLineItem")
+
+
+def _text_list(cols) -> str:
+    return "[" + ", ".join(f'CAST("{c}" AS VARCHAR)' for c in cols) + "]"
+
+
+def _name_list(cols) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+
+
+_QUARANTINED = "SELECT * FROM journal_entry_cdc WHERE _quality_ak IS DISTINCT FROM ''"
+
+DQ_PACK_ROW_SQL = f"""
+SELECT row_sha2, {_name_list(JOURNAL_COLUMNS)} AS column_names, {_text_list(JOURNAL_COLUMNS)} AS column_values
+FROM ({_QUARANTINED})
+"""
+
+DQ_PACK_KEYS_SQL = f"""
+SELECT row_sha2, {_name_list(JOURNAL_KEY)} AS ak_keys, {_text_list(JOURNAL_KEY)} AS ak_keys_values
+FROM ({_QUARANTINED})
+"""
+
+DQ_BODY_SQL = f"""
+SELECT 'bronze_stg' AS schema, 'journal_entry_cdc' AS from_table, 'test12345' AS job_id,
+       'test12345' AS run_id, 'dev' AS environment, _dt_ingest, _quality_ak, row_sha2, ak_sha2,
+       {_text_list(JOURNAL_KEY)} AS ak_keys_values, {_name_list(JOURNAL_KEY)} AS ak_keys,
+       {_text_list(JOURNAL_COLUMNS)} AS column_values, {_name_list(JOURNAL_COLUMNS)} AS column_names
+FROM ({_QUARANTINED})
+"""
+
+DQ_BODY_LONG_SQL = f"""
+SELECT 'test12345' AS run_id, row_sha2, _quality_ak, CAST(p AS INTEGER) AS pos,
+       {_name_list(JOURNAL_COLUMNS)}[p] AS column_name, {_text_list(JOURNAL_COLUMNS)}[p] AS column_value
+FROM ({_QUARANTINED}) q, range(1, {len(JOURNAL_COLUMNS) + 1}) t(p)
+"""
+
+DQ_BODY_RESTORE_SQL = _QUARANTINED

@@ -145,3 +145,7 @@ def maintain_databases(
         rows,
         "database string, table_name string, step string, status string, error string, files bigint, bytes bigint",
     )
+
+
+# The registered journal table reads exactly the stored rows.
+EXTERNAL_TABLE_SCAN_SQL = "SELECT * FROM journal_entry_cdc"

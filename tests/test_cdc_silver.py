@@ -31,11 +31,17 @@ def test_latest_by_key_matches_sql(spark, request, folder):
         (cdc_reports.change_counts_report, cdc_reports.CDC_CHANGE_COUNTS_SQL),
         (cdc_reports.late_changes_report, cdc_reports.CDC_LATE_CHANGES_SQL),
         (cdc_reports.key_version_counts_report, cdc_reports.CDC_KEY_VERSION_COUNTS_SQL),
+        (cdc_reports.source_scan, cdc_reports.CDC_SOURCE_SCAN_SQL),
+        (cdc_reports.deleted_keys_report, cdc_reports.CDC_DELETED_KEYS_SQL),
+        (cdc_reports.snapshot_report, cdc_reports.CDC_SNAPSHOT_AS_OF_SQL),
+        (cdc_reports.required_fields_report, cdc_reports.REQUIRED_FIELDS_AUDIT_SQL),
+        (cdc_reports.snake_case_registry_keys, cdc_reports.SNAKE_CASE_IDENTIFIERS_SQL),
+        (cdc_reports.hot_company_codes, cdc_reports.HOT_KEY_REPORT_SQL),
     ],
 )
 def test_cdc_reports_match_sql(spark, odd_dir, fn, sql):
     got = fn(spark, odd_dir).collect()
-    assert bag(got) == bag(duck(odd_dir, list(CDC_TABLES)).sql(sql).fetchall())
+    assert bag(got) == bag(duck(odd_dir, list(CDC_TABLES) + ["key_registry"]).sql(sql).fetchall())
 
 
 def test_snapshot_after_every_commit_equals_latest(spark, odd_dir):

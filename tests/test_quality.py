@@ -148,6 +148,15 @@ def test_key_violations_matches_sql(spark, request, folder):
         (r.issue_rate_report, r.DQ_ISSUE_RATE_BY_DAY_SQL),
         (r.exact_duplicates_report, r.DQ_EXACT_DUPLICATES_SQL),
         (r.duplicate_key_groups_report, r.DQ_DUPLICATE_KEY_GROUPS_SQL),
+        (r.clean_journal_rows, r.DQ_CLEAN_ROWS_SQL),
+        (r.quarantined_journal_rows, r.DQ_QUARANTINE_SQL),
+        (r.journal_stamped_rows, r.DQ_STAMP_RUN_SQL),
+        (r.journal_packed_rows, r.DQ_PACK_ROW_SQL),
+        (r.journal_packed_keys, r.DQ_PACK_KEYS_SQL),
+        (r.journal_body, r.DQ_BODY_SQL),
+        (r.journal_body_long, r.DQ_BODY_LONG_SQL),
+        (r.journal_body_restore, r.DQ_BODY_RESTORE_SQL),
+        (r.key_digest_report, r.AK_HASH_CONSISTENCY_SQL),
     ],
 )
 def test_reports_match_sql_on_odd_tables(spark, odd_dir, fn, sql):

@@ -148,3 +148,9 @@ def test_key_collisions_after_typing(spark):
     rows = [(" ", "x", "insert", 1, ts, "d"), ("", "y", "insert", 1, ts, "d"), ("a", "z", "insert", 1, ts, "d")]
     out = sv.key_collisions(spark.createDataFrame(rows, schema), sv.SilverSpec(keys=("k",)))
     assert [tuple(r) for r in out.collect()] == [(None, 2)]
+
+
+def test_silver_matches_sql(spark, odd_dir):
+    got = silver_jobs.materialize_commitment_items(spark, odd_dir).collect()
+    expected = duck(odd_dir, ["commitment_item_cdc"]).sql(silver_jobs.SILVER_COMMITMENT_ITEM_SQL).fetchall()
+    assert bag(got) == bag(expected)

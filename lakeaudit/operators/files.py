@@ -242,7 +242,8 @@ def table_file_profile(
 
 def live_size_quantiles(log: DataFrame, tables: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per table with live files: count and the 0.5, 0.9 and 0.99 quantiles of live file sizes
-    (each an actual size; rank error at most ``n / accuracy``)."""
+    (each an actual size; rank error at most ``n / accuracy``; files whose logged size is NULL
+    count as live files but take no rank)."""
     live = live_files(log, tables)
     q = F.percentile_approx("size_bytes", [0.5, 0.9, 0.99], accuracy)
     return live.groupBy("database", "table_name").agg(

@@ -245,3 +245,14 @@ SELECT database, table_name, day, bytes_added, bytes_removed, bytes_added - byte
        sum(bytes_added - bytes_removed) OVER (PARTITION BY database, table_name ORDER BY day)::BIGINT AS live_bytes_end
 FROM daily
 """
+
+APPROX_FILE_SIZE_QUANTILES_SQL = _FILE_STATE_SQL + """,
+live AS (SELECT database, table_name, count(*) AS live_files,
+                list_sort(list(add_size) FILTER (WHERE add_size IS NOT NULL)) AS sizes
+         FROM s WHERE last_action = 'add' GROUP BY ALL)
+SELECT database, table_name, live_files,
+       sizes[CAST(ceil(0.5 * len(sizes)) AS INTEGER)] AS p50,
+       sizes[CAST(ceil(0.9 * len(sizes)) AS INTEGER)] AS p90,
+       sizes[CAST(ceil(0.99 * len(sizes)) AS INTEGER)] AS p99
+FROM live
+"""

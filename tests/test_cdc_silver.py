@@ -154,3 +154,9 @@ def test_silver_matches_sql(spark, odd_dir):
     got = silver_jobs.materialize_commitment_items(spark, odd_dir).collect()
     expected = duck(odd_dir, ["commitment_item_cdc"]).sql(silver_jobs.SILVER_COMMITMENT_ITEM_SQL).fetchall()
     assert bag(got) == bag(expected)
+
+
+def test_silver_key_collisions_match_sql(spark, odd_dir):
+    got = silver_jobs.commitment_item_key_collisions(spark, odd_dir).collect()
+    expected = duck(odd_dir, ["commitment_item_cdc"]).sql(silver_jobs.SILVER_KEY_COLLISIONS_SQL).fetchall()
+    assert bag(got) == bag(expected)

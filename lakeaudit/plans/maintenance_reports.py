@@ -256,3 +256,29 @@ SELECT database, table_name, live_files,
        sizes[CAST(ceil(0.99 * len(sizes)) AS INTEGER)] AS p99
 FROM live
 """
+
+DATABASE_MAINTENANCE_SQL = _FILE_STATE_SQL + """,
+tg AS (SELECT database, table_name FROM t WHERE database IN ('bronze_stg', 'bronze', 'silver', 'audit')),
+prof AS (SELECT database, table_name, count(*) AS files, sum(add_size) AS bytes
+         FROM s WHERE last_action = 'add' GROUP BY ALL),
+comp AS (SELECT database, table_name, count(*) AS files, sum(add_size) AS bytes
+         FROM (SELECT *, count(*) OVER (PARTITION BY database, table_name,
+                 coalesce(regexp_extract(substr(full_path, length(location) + 2), '^(.*)/[^/]*$', 1), '')) AS n
+               FROM s WHERE last_action = 'add' AND add_size < 134217728)
+         WHERE n >= 2 GROUP BY ALL),
+vac AS (SELECT f.database, f.table_name, count(*) AS files, sum(f.size_bytes) AS bytes
+        FROM f LEFT JOIN s ON s.database = f.database AND s.table_name = f.table_name AND s.full_path = f.path
+        WHERE NOT f.hidden AND (
+          (s.full_path IS NOT NULL AND s.last_action = 'remove' AND s.last_ts < TIMESTAMP '2026-12-25 00:00:00')
+          OR (s.full_path IS NULL AND f.modification_time < TIMESTAMP '2026-12-25 00:00:00'))
+        GROUP BY ALL)
+SELECT tg.database, tg.table_name, 'profile' AS step, 'ok' AS status, NULL::VARCHAR AS error,
+       coalesce(x.files, 0)::BIGINT AS files, coalesce(x.bytes, 0)::BIGINT AS bytes
+FROM tg LEFT JOIN prof x USING (database, table_name)
+UNION ALL
+SELECT tg.database, tg.table_name, 'compact', 'ok', NULL, coalesce(x.files, 0), coalesce(x.bytes, 0)
+FROM tg LEFT JOIN comp x USING (database, table_name)
+UNION ALL
+SELECT tg.database, tg.table_name, 'vacuum', 'ok', NULL, coalesce(x.files, 0), coalesce(x.bytes, 0)
+FROM tg LEFT JOIN vac x USING (database, table_name)
+"""

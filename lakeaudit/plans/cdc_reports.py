@@ -255,3 +255,36 @@ SELECT CompanyCode, count(*) / sum(count(*)) OVER () AS share
 FROM journal_entry_cdc GROUP BY CompanyCode
 QUALIFY count(*) / sum(count(*)) OVER () >= 0.05
 """
+
+
+def _per_column(expr: str, name: str) -> str:
+    """One row per column of every CDC table: ``expr`` applied to each column, unpivoted."""
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, * FROM (UNPIVOT (SELECT {expr} FROM {t}) "
+        f"ON COLUMNS(*) INTO NAME column_name VALUE {name})"
+        for t in CDC_TABLES
+    )
+
+
+REGISTRY_KEY_AUDIT_SQL = f"""
+WITH nulls AS ({_per_column("count(*) - count(COLUMNS(*))", "null_count")}),
+keys AS (SELECT table_name, source_table, unnest(primary_key) AS key_column,
+                generate_subscripts(primary_key, 1) AS pos FROM key_registry)
+SELECT k.table_name, k.source_table, CAST(k.pos AS INTEGER) AS pos, k.key_column,
+       k.source_table IN (SELECT DISTINCT table_name FROM nulls) AS table_exists,
+       n.column_name IS NOT NULL AS present, CAST(n.null_count AS BIGINT) AS null_count
+FROM keys k LEFT JOIN nulls n ON n.table_name = k.source_table AND n.column_name = k.key_column
+"""
+
+COLUMN_NULL_PROFILE_SQL = f"""
+WITH nulls AS ({_per_column("count(*) - count(COLUMNS(*))", "null_count")}),
+blanks AS ({_per_column("sum(CASE WHEN regexp_full_match(TRY_CAST(COLUMNS(*) AS VARCHAR), '[ \\t\\r\\n]*') THEN 1 ELSE 0 END)", "blank_count")}),
+counts AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in CDC_TABLES)})
+SELECT c.table_name, CAST(c.ordinal_position AS INTEGER) AS pos, c.column_name, r.rows,
+       CAST(n.null_count AS BIGINT) AS null_count,
+       CASE WHEN c.data_type = 'VARCHAR' THEN CAST(b.blank_count AS BIGINT) END AS blank_count
+FROM information_schema.columns c
+JOIN counts r ON r.table_name = c.table_name
+JOIN nulls n ON n.table_name = c.table_name AND n.column_name = c.column_name
+JOIN blanks b ON b.table_name = c.table_name AND b.column_name = c.column_name
+"""

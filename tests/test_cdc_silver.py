@@ -37,6 +37,8 @@ def test_latest_by_key_matches_sql(spark, request, folder):
         (cdc_reports.required_fields_report, cdc_reports.REQUIRED_FIELDS_AUDIT_SQL),
         (cdc_reports.snake_case_registry_keys, cdc_reports.SNAKE_CASE_IDENTIFIERS_SQL),
         (cdc_reports.hot_company_codes, cdc_reports.HOT_KEY_REPORT_SQL),
+        (cdc_reports.registry_key_audit, cdc_reports.REGISTRY_KEY_AUDIT_SQL),
+        (cdc_reports.null_profile_report, cdc_reports.COLUMN_NULL_PROFILE_SQL),
     ],
 )
 def test_cdc_reports_match_sql(spark, odd_dir, fn, sql):

@@ -288,3 +288,6 @@ JOIN counts r ON r.table_name = c.table_name
 JOIN nulls n ON n.table_name = c.table_name AND n.column_name = c.column_name
 JOIN blanks b ON b.table_name = c.table_name AND b.column_name = c.column_name
 """
+
+# The renamed journal keeps every row and value; the names are checked against the schema.
+SNAKE_CASE_COLUMNS_SQL = "SELECT * FROM journal_entry_cdc"

@@ -39,6 +39,7 @@ def test_latest_by_key_matches_sql(spark, request, folder):
         (cdc_reports.hot_company_codes, cdc_reports.HOT_KEY_REPORT_SQL),
         (cdc_reports.registry_key_audit, cdc_reports.REGISTRY_KEY_AUDIT_SQL),
         (cdc_reports.null_profile_report, cdc_reports.COLUMN_NULL_PROFILE_SQL),
+        (cdc_reports.snake_case_journal, cdc_reports.SNAKE_CASE_COLUMNS_SQL),
     ],
 )
 def test_cdc_reports_match_sql(spark, odd_dir, fn, sql):

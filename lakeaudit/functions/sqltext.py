@@ -1,7 +1,7 @@
 """Column expressions that read the select list of SQL text, without leaving the JVM.
 
-A script is cut into tokens with one regular expression (quoted text, comments, words,
-white space, single characters). A single fold over the token array (``aggregate``) tracks
+A script is cut into tokens with one regular expression (quoted text, comments, the words
+select and from, runs of other text, single brackets, commas and semicolons). A single fold over the token array (``aggregate``) tracks
 bracket depth and records where the first depth-0 ``select`` starts, where the list ends
 (depth-0 ``from``, ``;`` or the end) and where its depth-0 commas are. Items are slices of the
 token array. Everything is a per-row expression, so lineage never shuffles.

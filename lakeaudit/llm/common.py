@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeaudit.session import new_work_dir
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 #: Folder that holds this package.
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
@@ -45,12 +45,16 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def same_row(left: DataFrame, right: DataFrame, *keys: str) -> Column:
-    """Join condition on ``keys`` in which NULL equals NULL."""
-    condition = F.lit(True)
-    for k in keys:
-        condition = condition & left[k].eqNullSafe(right[k])
-    return condition
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in ``ids``; rows with a NULL id stay."""
+    gone = broadcast_if_bounded(ids.select(F.col("doc_id").alias("gone_id")).distinct(), 500_000)
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A hash for each word of ``text``, with A-Z in lower case; blanks are those of ASCII."""
+    words = text.encode().lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

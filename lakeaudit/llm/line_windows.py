@@ -41,14 +41,17 @@ def _windows(text: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, lines_removed`` for every row of ``docs``.
+    """All rows and columns of ``docs`` with the text that is left, and ``lines_removed``.
 
     Texts with fewer than three lines, empty and NULL texts stay as they are. A text whose every
     line is removed becomes empty. Rows equal in ``doc_id`` and text count as one document and
-    are treated alike; rows with a NULL ``doc_id`` come first in the order. Other columns are
-    ignored.
+    are treated alike; rows with a NULL ``doc_id`` come first in the order. A column named
+    ``lines_removed`` is replaced.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "lines_removed")]
+    rows = docs.select(
+        "doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct(F.lit(0).alias("none"), *others).alias("others")
+    )
     windows = stored(
         rows.select("doc_id", "text_key", F.explode(_windows(F.col("text"))).alias("w")).select(
             "doc_id", "text_key", "w.*"
@@ -85,9 +88,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         )
         .select(
             "doc_id",
+            *(F.col("others")[c].alias(c) for c in others),
             F.when(F.col("later").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
             F.coalesce(F.size(F.array_distinct(gone)), F.lit(0)).alias("lines_removed"),
         )
+        .select(*(c for c in docs.columns if c != "lines_removed"), "lines_removed")
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,6 +32,9 @@ BLOCK = 256
 #: Data bytes of the four ids that each control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
+#: A white-space character and a blank.
+RUNS = [f"{chr(c)} " for c in range(0x3001) if chr(c).isspace()]
+
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of ``ranks``."""
@@ -57,10 +61,13 @@ class TextEncoder(dict):
     A token never reaches over a blank that follows another character, so a text is cut there and
     the ids of each distinct piece are worked out once. A piece is looked up without the blank
     before it; a text's first piece, which has none, is marked by a leading blank.
+
+    The encoder itself maps the pieces that keep coming back; that map is small enough for the
+    processor's cache. ``known`` maps all pieces.
     """
 
-    #: Pieces that are remembered.
-    LIMIT = 1_000_000
+    #: Pieces in the small map and in the large one.
+    COMMON, LIMIT = 40_000, 2_000_000
 
     def __init__(self, path: str):
         super().__init__()
@@ -68,32 +75,44 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.kind = _id_type(self.tokenizer.get_vocab_size())
+        self.known: dict[str, bytes] = {}
         # Byte-level files write each byte as a character: printable ones as they are, the rest from 256 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = iter(range(256, 512))
         self.spelling = {b: b if b in printable else next(rest) for b in range(256)}
+        self.blank = chr(self.spelling[32])
 
-    def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
+    def bytes_of(self, ids: list[int]) -> bytes:
+        return array("H" if self.kind.itemsize == 2 else "I", ids).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
+    def _encode(self, piece: str) -> bytes:
         if piece.isalpha():  # a blank and letters are one word to the pre-tokenizer
-            word = f" {piece}".encode().decode("latin-1").translate(self.spelling)
-            ids = self._bytes([t.id for t in self.model.tokenize(word)])
-        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self[f" {piece[-1]}"]
-        else:
-            text = piece[1:] if piece[:1] == " " else f" {piece}"
-            ids = self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(piece) < 100:
-            if len(self) >= self.LIMIT:
+            word = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
+            return self.bytes_of([t.id for t in self.model.tokenize(self.blank + word)])
+        text = piece[1:] if piece[:1] == " " else f" {piece}"
+        return self.bytes_of(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        known = self.known
+        ids = known.get(piece)
+        if ids is not None:
+            if len(self) >= self.COMMON:
                 self.clear()
             self[piece] = ids
+            return ids
+        if len(known) >= self.LIMIT:
+            known.clear()
+        if piece[-1:] in (".", ",") and piece[:-1].isalpha():  # letters and a stop are two words to it
+            ids = (known.get(piece[:-1]) or self._encode(piece[:-1])) + self[f" {piece[-1]}"]
+        else:
+            ids = self._encode(piece)
+        if len(piece) < 100:
+            known[piece] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
         pieces = text.split(" ")
-        if "  " in text or any(map(str.isspace, {p[-1:] for p in pieces[:-1]})) or "" in pieces:
+        if text[:1] == " " or text[-1:] == " " or any(run in text for run in RUNS):
             return self[f" {text}"]  # runs of blanks are not cut
         pieces[0] = f" {pieces[0]}"
         return b"".join(map(self.__getitem__, pieces))
@@ -111,7 +130,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        end = encoder._bytes([END])
+        end = encoder.bytes_of([END])
         for batch in slices(batches):
             ids = [encoder(t or "") + end for t in batch.column("text").to_pylist()]
             counts = pa.array([len(x) // len(end) for x in ids], pa.int64())

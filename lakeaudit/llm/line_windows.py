@@ -49,9 +49,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``lines_removed`` is replaced.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "lines_removed")]
-    rows = docs.select(
-        "doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct(F.lit(0).alias("none"), *others).alias("others")
-    )
+    # Numbered, so that names with dots or of columns here do no harm.
+    kept = F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), kept.alias("others"))
     windows = stored(
         rows.select("doc_id", "text_key", F.explode(_windows(F.col("text"))).alias("w")).select(
             "doc_id", "text_key", "w.*"
@@ -88,11 +88,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         )
         .select(
             "doc_id",
-            *(F.col("others")[c].alias(c) for c in others),
+            *(F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(others)),
             F.when(F.col("later").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
             F.coalesce(F.size(F.array_distinct(gone)), F.lit(0)).alias("lines_removed"),
         )
-        .select(*(c for c in docs.columns if c != "lines_removed"), "lines_removed")
+        .select(*(f"`{c}`" for c in docs.columns if c != "lines_removed"), "lines_removed")
     )
 
 

@@ -4,15 +4,18 @@ Each distinct set is sketched once: minima of ``HASHES`` hash functions name its
 each band of ``ROWS`` minima, and the lowest ``BITS`` bits of each minimum form a packed signature.
 At a similarity of 0.8, two sets miss each other in all bands once in twenty million pairs.
 
-Sets that share a bucket are compared first with one member of it, the pair with the most equal
-signature bits winning. Only members that are still in different groups are then compared with each
-other, so a bucket of thousands of near copies never turns into all their pairs. Every link is
-confirmed on the full sets.
+Sets that share a bucket are compared with one member of it, drawn anew in each turn, and each set
+tries the one with the most equal signature bits. That joins large groups of near copies within a few
+turns. Once a turn joins few sets, those of a bucket that are still in different groups and have similar
+bits are paired by their rarest shingles. So neither thousands of near copies nor a passage that
+thousands of texts share ever turn into all their pairs, and no link is lost. Every link is confirmed
+on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ BANDS, ROWS, BITS = 32, 4, 4
 HASHES = BANDS * ROWS
 #: How far an estimate may lie below the threshold: over five standard errors.
 MARGIN = 0.2
+#: Share of the tried pairs that must be links for another turn.
+FEW = 0.1
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,6 +133,35 @@ def _sets(docs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
     return found.join(sets.select("id", "mark"), ["id", "mark"], "left_semi").dropDuplicates(["id"]).drop("mark")
 
 
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` from different groups of ``id, group, shingles`` that may be similar enough.
+
+    Each set is put in one common order, its rarest shingles first. Two similar sets must share one of
+    their first shingles, with enough of both sets after it to make up what they have to share.
+    Sets that have little more than a common passage in common are told apart without being paired.
+    """
+    shingle = stored(sets.select("id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("s")), "set-shingles")
+    common = stored(shingle.groupBy("s").agg(F.count("*").alias("n")).filter("n > 1"), "common-shingles")
+    in_order = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "s")))
+    first = stored(
+        shingle.join(common, "s", "left")
+        .groupBy("id", "group", "size")
+        .agg(in_order.alias("s"))
+        .select("id", "group", "size", F.posexplode(F.slice("s", F.lit(1), F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1)).alias("at", "s"))
+        .filter("s.n > 1")
+        .select("id", "group", "size", "at", "s.s"),
+        "rare-shingles",
+    )
+    left, right = (first.select("s", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "group", "size", "at"))) for x in ("a", "b"))
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    enough = (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
+    return (
+        left.join(right, (left["s"] == right["s"]) & (F.col("group_a") < F.col("group_b")) & enough)
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .distinct()
+    )
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id, component`` for both ends ``a`` and ``b`` of all links; a component is its smallest id.
 
@@ -168,23 +202,23 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -
         "distinct-sets",
     )
     places = sets.select("id", F.explode("buckets").alias("bucket"))
-    shared = stored(
-        places.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("bucket", "id"), "id"))["id"].alias("lead"))
-        .filter("n > 1")
-        .drop("n"),
-        "shared-buckets",
-    )
-    crowded = stored(places.join(shared, "bucket"), "bucket-members")
+    shared = stored(places.groupBy("bucket").count().filter("count > 1").select("bucket"), "shared-buckets")
     bits = sets.select("id", "n_shingles", "bits")
-    sides = [bits.select(*(F.col(c).alias(f"{c}_{s}") for c in bits.columns)) for s in ("a", "b")]
-    alike = similarity(F.col("bits_a"), F.col("bits_b"))
-    enough = percent / 100 - MARGIN
+    members = stored(
+        places.join(shared, "bucket").join(bits, "id").withColumn("group", F.col("id")), "bucket-members"
+    )
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("bucket", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "group", "n_shingles", "bits")))
+
+    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
+    plausible = sizes & (similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN)
+
+    def full_sets(ids: DataFrame) -> DataFrame:
+        return stored(_sets(docs, sets.join(ids.select("id").distinct(), "id", "left_semi"), length), "shingle-sets")
+
+    def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose full sets are similar enough."""
-        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        full = stored(_sets(docs, sets.join(ends, "id", "left_semi"), length), "shingle-sets")
         common = F.size(F.array_intersect("of_a", "of_b"))
         return (
             pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -193,35 +227,41 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -
             .select("a", "b")
         )
 
-    best = stored(
-        crowded.filter("id != lead")
-        .select(F.col("id").alias("a"), F.col("lead").alias("b"))
-        .distinct()
-        .join(sides[0], F.col("a") == F.col("id_a"))
-        .join(sides[1], F.col("b") == F.col("id_b"))
-        .withColumn("alike", alike)
-        .filter(F.col("alike") >= enough)
-        .groupBy("a")
-        .agg(F.max(F.struct("alike", "b"))["b"].alias("b")),
-        "best-pairs",
-    )
-    first = stored(confirmed(best), "first-links")
-    groups = connected(first)
-    # What is still apart within a bucket: all pairs across groups, unless their bits are too unlike.
-    grouped = stored(
-        crowded.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group")), "bucket-groups"
-    )
-    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    apart = stored(grouped.join(mixed.select("bucket"), "bucket").join(bits, "id"), "apart")
-    left, right = (apart.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "group", "n_shingles", "bits"))) for s in ("a", "b"))
-    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
-    across = stored(
-        left.join(right, (left["bucket"] == right["bucket"]) & (F.col("group_a") < F.col("group_b")) & sizes & (alike >= enough))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    links = groups = None
+    for turn in count():
+        lead = F.min_by(F.struct("id", "group", "n_shingles", "bits"), F.xxhash64(F.lit(turn), "bucket", "id"))
+        leads = stored(members.groupBy("bucket").agg(lead.alias("lead")).select("bucket", "lead.*"), "bucket-leads")
+        tried = stored(
+            side(members, "a")
+            .join(side(leads, "b"), "bucket")
+            .filter((F.col("group_a") != F.col("group_b")) & plausible)
+            .groupBy(F.col("id_a").alias("a"))
+            .agg(F.max(F.struct(similarity(F.col("bits_a"), F.col("bits_b")), "id_b"))["id_b"].alias("b")),
+            "best-pairs",
+        )
+        full = full_sets(tried.select(F.col("a").alias("id")).union(tried.select("b")))
+        found = stored(confirmed(tried, full), "links-found")
+        links = found if links is None else links.union(found)
+        groups = connected(links)
+        members = stored(
+            members.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"),
+            "bucket-members",
+        )
+        mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+        members = stored(members.join(mixed.select("bucket"), "bucket"), "members-apart")
+        if found.count() <= FEW * tried.count():
+            break
+    # What is still apart within a bucket, unless the bits are too unlike.
+    left, right = side(members, "a"), side(members, "b")
+    near = stored(
+        left.join(right, (left["bucket"] == right["bucket"]) & (F.col("group_a") != F.col("group_b")) & plausible, "left_semi")
+        .select(F.col("id_a").alias("id"), F.col("group_a").alias("group"))
         .distinct(),
-        "pairs-across",
+        "sets-apart",
     )
-    links = first if across.isEmpty() else first.union(confirmed(across))
+    full = full_sets(near)
+    across = stored(pairs_by_rare_shingles(full.join(near, "id"), percent), "pairs-across")
+    links = links if across.isEmpty() else links.union(confirmed(across, full))
     components = groups if across.isEmpty() else connected(links)
     of_set = stored(
         sets.join(components, "id", "left").select("mark", F.coalesce("component", "id").alias("component")), "set-components"

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lakeaudit.llm.common import read_table, slices, stored, word_hashes
 
 #: Tokens in a block, unless a single text has more.
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_500_000
 #: Keys that a hash range should get from all blocks.
 RANGE_KEYS = 2_000_000
 #: Weight of what followed a word against the word by itself.

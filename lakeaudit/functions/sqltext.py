@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # select and from, a run of any other text that holds none of these nor a bracket, comma or
 # semicolon, then any single character. Keeping the other text in runs keeps the token arrays
 # short, so the depth fold touches little more than the structural tokens.
-KEYWORD_TOKEN = r"(?<![A-Za-z0-9_])(?i:select|from)(?![A-Za-z0-9_])"
+KEYWORD_TOKEN = r"(?<![\p{L}\p{M}\p{Nd}_])(?i:select|from)(?![\p{L}\p{M}\p{Nd}_])"
 TOKEN_RE = (
     r"'(?:[^']|'')*+'?"
     r"|`(?:[^`]|``)*+`?"
@@ -36,40 +36,41 @@ KEYWORDS = (
     "case", "when", "then", "else", "end", "distinct", "year", "month", "day",
 )
 
-NAME = r"[A-Za-z0-9_]++(?:\.[A-Za-z0-9_]++)*+"
-# Group 1 holds a candidate reference. Quoted text and the name after 'as' are consumed by
+NAME = r"[\p{L}\p{M}\p{Nd}_]++(?:\.[\p{L}\p{M}\p{Nd}_]++)*+"
+# Group 1 holds a candidate reference. Quoted text, numbers with exponents and the name after 'as' are consumed by
 # the other alternatives, so they never become candidates.
 REFERENCE_RE = (
     r"'(?:[^']|'')*+'?"
     r"|`(?:[^`]|``)*+`?"
-    r"|(?<![A-Za-z0-9_.])[Aa][Ss]\s++" + NAME
-    + r"|(?<![A-Za-z0-9_.])(" + NAME + r")(?!\s*\(|\.)"
+    r"|(?<![\p{L}\p{M}\p{Nd}_.])[Aa][Ss]\s++" + NAME
+    + r"|(?<![\p{L}\p{M}\p{Nd}_.])[0-9]++(?:\.[0-9]*+)?[eE][+-]?[0-9]++(?![\p{L}\p{M}\p{Nd}_.])"
+    + r"|(?<![\p{L}\p{M}\p{Nd}_.])(" + NAME + r")(?!\s*\(|\.)"
 )
-NUMBER_RE = r"^[0-9]+(\.[0-9]+)*$"
-STAR_ITEM_RE = r"^(?:[A-Za-z0-9_]+\s*\.\s*)*\*$"
+NUMBER_RE = r"^[0-9]+(\.[0-9]+)*([eE][0-9]+)?$"
+STAR_ITEM_RE = r"^(?:[\p{L}\p{M}\p{Nd}_]+\s*\.\s*)*\*$"
 # An item ending in 'as <name>'; group 1 is the name.
-ENDS_WITH_ALIAS_RE = r"(?is)(?<![A-Za-z0-9_.])as\s+([A-Za-z0-9_]+)$"
+ENDS_WITH_ALIAS_RE = r"(?is)(?<![\p{L}\p{M}\p{Nd}_.])as\s+([\p{L}\p{M}\p{Nd}_]+)$"
 # '<ref> as <name>' as the whole item.
-PLAIN_RENAME_RE = r"(?is)^((?:[A-Za-z0-9_]+\.)*([A-Za-z0-9_]+))\s+as\s+([A-Za-z0-9_]+)$"
+PLAIN_RENAME_RE = r"(?is)^((?:[\p{L}\p{M}\p{Nd}_]+\.)*([\p{L}\p{M}\p{Nd}_]+))\s+as\s+([\p{L}\p{M}\p{Nd}_]+)$"
 # 'case when <ref> is null then null ... end as <name>'.
 NULL_GUARD_RE = (
-    r"(?is)^case\s+when\s+((?:[A-Za-z0-9_]+\.)*([A-Za-z0-9_]+))\s+is\s+null\s+then\s+null\b"
-    r".*(?<![A-Za-z0-9_.])end\s+as\s+([A-Za-z0-9_]+)$"
+    r"(?is)^case\s+when\s+((?:[\p{L}\p{M}\p{Nd}_]+\.)*([\p{L}\p{M}\p{Nd}_]+))\s+is\s+null\s+then\s+null\b"
+    r".*(?<![\p{L}\p{M}\p{Nd}_.])end\s+as\s+([\p{L}\p{M}\p{Nd}_]+)$"
 )
-AFTER_FIRST_WHEN_RE = r"(?is)(?<![A-Za-z0-9_.])when(?![A-Za-z0-9_])(.*)$"
+AFTER_FIRST_WHEN_RE = r"(?is)(?<![\p{L}\p{M}\p{Nd}_.])when(?![\p{L}\p{M}\p{Nd}_])(.*)$"
 CAST_ITEM_RE = r"(?i)^(?:try_)?cast\s*\("
-CASE_ITEM_RE = r"(?i)^case(?![A-Za-z0-9_])"
-DISTINCT_RE = r"(?i)^distinct(?![A-Za-z0-9_])\s*"
+CASE_ITEM_RE = r"(?i)^case(?![\p{L}\p{M}\p{Nd}_])"
+DISTINCT_RE = r"(?i)^distinct(?![\p{L}\p{M}\p{Nd}_])\s*"
 EDGE_SPACE_RE = r"^\s+|\s+$"
-SEGMENT = r"(?:`(?:[^`]|``)*`|[A-Za-z0-9_]+)"
+SEGMENT = r"(?:`(?:[^`]|``)*`|[\p{L}\p{M}\p{Nd}_]+)"
 DOTTED_SEGMENTS = SEGMENT + r"(?:\s*\.\s*" + SEGMENT + r")*"
-LAST_SEGMENT_RE = r"(?:`((?:[^`]|``)*)`|([A-Za-z0-9_]+))$"
+LAST_SEGMENT_RE = r"(?:`((?:[^`]|``)*)`|([\p{L}\p{M}\p{Nd}_]+))$"
 CREATE_TARGET_RE = (
-    r"(?is)(?<![A-Za-z0-9_])create\b.*?(?<![A-Za-z0-9_])(?:view|table)\s+"
+    r"(?is)(?<![\p{L}\p{M}\p{Nd}_])create\b.*?(?<![\p{L}\p{M}\p{Nd}_])(?:view|table)\s+"
     r"(?:if\s+not\s+exists\s+)?(" + DOTTED_SEGMENTS + r")"
 )
 CTE_RE = (
-    r"(?is)(?:(?<![A-Za-z0-9_])with|,)\s*([A-Za-z0-9_]+)\s+as\s*\(.*?(?<![A-Za-z0-9_])from\s+("
+    r"(?is)(?:(?<![\p{L}\p{M}\p{Nd}_])with|,)\s*([\p{L}\p{M}\p{Nd}_]+)\s+as\s*\(.*?(?<![\p{L}\p{M}\p{Nd}_])from\s+("
     + DOTTED_SEGMENTS + r")"
 )
 

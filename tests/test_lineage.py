@@ -23,24 +23,27 @@ def by_id(df, col):
 
 
 def test_cast_item(spark):
-    df = scripts(spark, ["SELECT cast(scd.abc as decimal(18,2)) as abcd FROM t", "select CAST(a AS int) from t"])
-    assert bag(L.cast_lineage(df).collect()) == bag([(0, 1, "abc", "abcd"), (1, 1, "a", None)])
+    df = scripts(spark, ["SELECT cast(j.Amount as decimal(18,2)) as amount_eur FROM j", "select CAST(FiscalYear AS int) from j"])
+    assert bag(L.cast_lineage(df).collect()) == bag([(0, 1, "Amount", "amount_eur"), (1, 1, "FiscalYear", None)])
 
 
 def test_case_source_and_null_guard_renames(spark):
     texts = [
-        "SELECT case when scd.abc is null then NULL end as abcd FROM t",
-        "SELECT case when scd.abc is null then NULL when x end as abc FROM t",
-        "SELECT case \nwhen scd.abc is null then null end as abcd FROM t",
-        "SELECT CASE \nwhen abc is null then null end as abcd FROM t",
-        """select case when scd.abc is null then null when scd.abc = '' then null else scd.abc end as abcd,
-                  case when scd.abcdef is null then null end as abc,
-                  case when scd.def is null then null end as def from t""",
+        "select CASE WHEN j.PostingDate IS NULL THEN NULL ELSE 1 END AS posted from j",
+        "select case\n  when PostingDate is null then null when PostingDate = '' then null else PostingDate end as posted, Account from j",
+        "select case when j.Account = '0' then 'none' else j.Account end as account_no from j",
     ]
     df = scripts(spark, texts)
-    assert by_id(L.case_sources(df).where("pos = 1"), "source_column") == {i: "abc" for i in range(5)}
+    assert by_id(L.case_sources(df).where("pos = 1"), "source_column") == {0: "PostingDate", 1: "PostingDate", 2: "Account"}
     got = bag(L.case_renames(df).select("query_id", "source_column", "alias").collect())
-    assert got == bag([(0, "abc", "abcd"), (2, "abc", "abcd"), (3, "abc", "abcd"), (4, "abc", "abcd"), (4, "abcdef", "abc")])
+    assert got == bag([(0, "PostingDate", "posted"), (1, "PostingDate", "posted")])
+
+
+def test_names_in_any_alphabet_and_numbers(spark):
+    df = scripts(spark, ["select größe, t.straße as weg, 1e5 as x, 2.5e-3 * menge, 1E+3, 7 as y, 2024_plan, round(1e2, Δx) from t"])
+    found = [r["source_column"] for r in L.plain_sources(df).orderBy("pos").collect()]
+    assert found == ["größe", "straße", None, "menge", None, None, "2024_plan", "Δx"]
+    assert bag(L.as_renames(df).select("source_column", "alias").collect()) == [("straße", "weg")]
 
 
 def test_plain_sources(spark):
@@ -50,42 +53,31 @@ def test_plain_sources(spark):
 
 def test_as_renames_and_alias_map(spark):
     texts = [
-        "SELECT scd.abc as abcd, scd.def as defd FROM table1 as scd",
-        "select abc as abcd, def as defd",
-        "select case when abc is null then null end as def, a + b as c, x AS x from t",
-        "select a as b, cast(a as int) as c from t",
+        "select j.GLAccount as account, j.CostCenter as center from journal as j",
+        "select case when Fund is null then null end as fund_code, Debit + Credit as total, Plan AS Plan from t",
+        "select Amount as raw, cast(Amount as int) as whole from t",
     ]
     df = scripts(spark, texts)
     assert bag(L.as_renames(df).select("query_id", "source_column", "alias").collect()) == bag(
-        [(0, "abc", "abcd"), (0, "def", "defd"), (1, "abc", "abcd"), (1, "def", "defd"), (3, "a", "b")]
+        [(0, "GLAccount", "account"), (0, "CostCenter", "center"), (2, "Amount", "raw")]
     )
     maps = by_id(L.alias_map(df), "aliases")
-    assert maps[0] == {"abc": "abcd", "def": "defd"}
-    assert maps[2] == {"abc": "def"}
-    assert maps[3] == {"a": "c"}  # the later item wins
+    assert maps[0] == {"GLAccount": "account", "CostCenter": "center"}
+    assert maps[1] == {"Fund": "fund_code"}
+    assert maps[2] == {"Amount": "whole"}  # the later item wins
 
 
 def test_selected_columns(spark):
     texts = [
-        "SELECT abc, def FROM table1",
-        "SELECT t.abc, t.def FROM table1 t",
-        "SELECT abc AS x, def as y FROM table1",
-        """SELECT
-     scd.abc as abc,
-     scd.def,
-     cast(scd.abcd as decimal(18,2) as abcd_num),
-     case when defg is null then NULL ... end as defgh,
-     case when ghi is null then NULL ...
-     FROM table1
-     """,
+        "select Fund, j.Account, Plan as p from j",
+        # Made up: brackets that close too late, and a CASE that never ends.
+        "select upper(Fund, cast(Plan as int), Year1 from j",
+        "select Account, case when Plan > 0 then from j",
         "WITH w AS (select q from z) SELECT DISTINCT a, extract(year from d) AS y, coalesce(b, 'p,q') FROM w; select zz from y",
         "select 1 from dual",
     ]
     cols = by_id(L.selected_columns(scripts(spark, texts)), "columns")
-    assert cols == {
-        0: ["abc", "def"], 1: ["abc", "def"], 2: ["abc", "def"], 3: ["abc", "def", "abcd", "defg", "ghi"],
-        4: ["a", "d", "b"], 5: [],
-    }
+    assert cols == {0: ["Fund", "Account", "Plan"], 1: ["Fund"], 2: ["Account", "Plan"], 3: ["a", "d", "b"], 4: []}
 
 
 def test_comments_quotes_and_brackets(spark):

@@ -11,7 +11,7 @@ from lakeaudit.sources.sql_corpus import scripts_table
 
 KEYWORDS = {"as", "from", "null", "true", "false", "and", "or", "not", "is", "in", "case", "when",
             "then", "else", "end", "distinct", "year", "month", "day"}
-WORD = re.compile(r"[A-Za-z0-9_]")
+WORD = re.compile(r"[\w]")
 
 
 def strip_comments(text: str) -> str:
@@ -87,7 +87,7 @@ def select_items(text):
     for k, cut in enumerate(cuts):
         item = s[prev:cut].strip()
         if k == 0:
-            item = re.sub(r"(?i)^distinct(?![A-Za-z0-9_])\s*", "", item).strip()
+            item = re.sub(r"(?i)^distinct(?![\w])\s*", "", item).strip()
         items.append(item)
         prev = cut + 1
     return [x for x in items if x]
@@ -108,10 +108,10 @@ def references(text):
                 j += 1
             i = j + 1
             continue
-        m = re.compile(r"[A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*").match(text, i)
-        if m and (i == 0 or not re.match(r"[A-Za-z0-9_.]", text[i - 1])):
+        m = re.compile(r"[\w]+(?:\.[\w]+)*").match(text, i)
+        if m and (i == 0 or not re.match(r"[\w.]", text[i - 1])):
             name, end = m.group(0), m.end()
-            after_as = re.search(r"(?i)(?<![A-Za-z0-9_.])as\s+$", text[:i])
+            after_as = re.search(r"(?i)(?<![\w.])as\s+$", text[:i])
             followed = re.match(r"\s*\(|\.", text[end:])
             if not after_as and not followed and name.lower() not in KEYWORDS and not re.fullmatch(r"[0-9]+(\.[0-9]+)*", name):
                 out.append(name.split(".")[-1])
@@ -135,11 +135,11 @@ def item_source(item):
                 depth -= 1
         refs = references(item[open_at + 1:close])
         return refs[0] if refs else None
-    if re.match(r"(?i)^case(?![A-Za-z0-9_])", item):
-        m = re.search(r"(?is)(?<![A-Za-z0-9_.])when(?![A-Za-z0-9_])(.*)$", item)
+    if re.match(r"(?i)^case(?![\w])", item):
+        m = re.search(r"(?is)(?<![\w.])when(?![\w])(.*)$", item)
         refs = references(m.group(1)) if m else []
         return refs[0] if refs else None
-    if re.fullmatch(r"(?:[A-Za-z0-9_]+\s*\.\s*)*\*", item):
+    if re.fullmatch(r"(?:[\w]+\s*\.\s*)*\*", item):
         return "*"
     refs = references(item)
     return refs[0] if refs else None
@@ -164,11 +164,11 @@ def test_items_and_sources_match_python_reading(spark, data_root):
 
 
 def output_name(item):
-    m = re.search(r"(?is)(?<![A-Za-z0-9_.])as\s+([A-Za-z0-9_]+)$", item)
+    m = re.search(r"(?is)(?<![\w.])as\s+([\w]+)$", item)
     depth = item.count("(") - item.count(")")
     if m and depth == 0:
         return m.group(1)
-    if re.fullmatch(r"[A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*", item) and item.lower() not in KEYWORDS \
+    if re.fullmatch(r"[\w]+(?:\.[\w]+)*", item) and item.lower() not in KEYWORDS \
             and not re.fullmatch(r"[0-9]+(\.[0-9]+)*", item):
         return item.split(".")[-1]
     return None
@@ -193,16 +193,16 @@ def renames(item):
                 depth -= 1
         alias = None
         if close is not None:
-            m = re.search(r"(?is)(?<![A-Za-z0-9_.])as\s+([A-Za-z0-9_]+)$", item[close + 1:])
+            m = re.search(r"(?is)(?<![\w.])as\s+([\w]+)$", item[close + 1:])
             alias = m.group(1) if m else None
         return (src, alias) if src and alias and src != alias else None
-    if re.match(r"(?i)^case(?![A-Za-z0-9_])", item):
-        m = re.match(r"(?is)^case\s+when\s+((?:[A-Za-z0-9_]+\.)*([A-Za-z0-9_]+))\s+is\s+null\s+then\s+null\b"
-                     r".*(?<![A-Za-z0-9_.])end\s+as\s+([A-Za-z0-9_]+)$", item)
+    if re.match(r"(?i)^case(?![\w])", item):
+        m = re.match(r"(?is)^case\s+when\s+((?:[\w]+\.)*([\w]+))\s+is\s+null\s+then\s+null\b"
+                     r".*(?<![\w.])end\s+as\s+([\w]+)$", item)
         if m and is_reference(m.group(1)) and m.group(2) != m.group(3):
             return (m.group(2), m.group(3))
         return None
-    m = re.match(r"(?is)^((?:[A-Za-z0-9_]+\.)*([A-Za-z0-9_]+))\s+as\s+([A-Za-z0-9_]+)$", item)
+    m = re.match(r"(?is)^((?:[\w]+\.)*([\w]+))\s+as\s+([\w]+)$", item)
     if m and is_reference(m.group(1)) and m.group(2) != m.group(3):
         return (m.group(2), m.group(3))
     return None

@@ -67,18 +67,10 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {tables.quote_name(name)}").collect()
-    location = next((r["data_type"] for r in detail if r["col_name"] == "Location"), None)
+    location = tables.table_location(spark, name)
     if not location:
         raise CompactionRefused(f"{name} has no storage location")
-    return location.rstrip("/")
-
-
-def storage_root(location: str) -> str:
-    """Folder holding every version of a table written by :func:`tables.replace_table` (the
-    parent of a ``v-...`` version folder); the location itself for other tables."""
-    head, _, last = location.rpartition("/")
-    return head if last.startswith("v-") else location
+    return location
 
 
 def listed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,15 +87,16 @@ def vacuum_report(
     spark: SparkSession, name: str, as_of: dt.datetime, retention: dt.timedelta = dt.timedelta(days=7)
 ) -> DataFrame:
     """Files of table ``name`` that its current version does not use and that were last written
-    before ``as_of - retention``: older version folders left by replacements and compactions.
-    Reports only; nothing is deleted."""
+    before ``as_of - retention``: what replacements and compactions left in the folders recorded
+    with the table. Files of other tables beside them are never listed. Reports only; nothing is
+    deleted."""
     location = table_location(spark, name)
-    root = storage_root(location)
-    if root == location:
-        return spark.createDataFrame([], "path string, length bigint, modificationTime timestamp")
     cutoff = F.lit(as_of - retention).cast("timestamp")
-    files = listed_files(spark, root)
-    return files.where(~F.col("path").startswith(location + "/") & (F.col("modificationTime") < cutoff))
+    old = spark.createDataFrame([], "path string, length bigint, modificationTime timestamp")
+    for folder in tables.used_folders(spark, name):
+        if folder != location:
+            old = old.union(listed_files(spark, folder))
+    return old.where(~F.startswith("path", F.lit(f"{location}/")) & (F.col("modificationTime") < cutoff))
 
 
 def maintain_databases(
@@ -140,7 +133,7 @@ def maintain_databases(
                     files, size = run()
                     rows.append((db, t.name, step, "ok", None, files, size))
                 except Exception as exc:  # a failed step is reported as data
-                    rows.append((db, t.name, step, "error", f"{type(exc).__name__}: {exc}"[:1000], None, None))
+                    rows.append((db, t.name, step, "error", f"{type(exc).__name__}: {exc}", None, None))
     return spark.createDataFrame(
         rows,
         "database string, table_name string, step string, status string, error string, files bigint, bytes bigint",

@@ -8,6 +8,7 @@ readers see either the old or the new files, never a mix.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 
 from lakeaudit.functions.text import quoted
 
+#: Table property that lists the folders a table has used.
+FOLDERS = "lakeaudit.folders"
+
 
 def quote_name(name: str) -> str:
     """Backquote every part of a possibly qualified table name."""
@@ -38,18 +42,40 @@ def table_root(spark: SparkSession) -> str:
 
 def new_version_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     base = (root or table_root(spark)).rstrip("/")
-    return f"{base}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:16]}"
+    return f"{base}/{name}/v-{uuid.uuid4().hex[:16]}"
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Folder of the files that table ``name`` reads; None if it has none."""
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
+    location = next((r["data_type"] for r in detail if r["col_name"] == "Location"), None)
+    return location.rstrip("/") if location else None
+
+
+def used_folders(spark: SparkSession, name: str) -> list[str]:
+    """Folders that hold or held files of table ``name`` and of no other table: where it was first
+    registered, and the folder of the versions written since."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()
+    recorded = next((r["value"] for r in properties if r["key"] == FOLDERS), None)
+    location = table_location(spark, name)
+    return json.loads(recorded) if recorded else [location] if location else []
 
 
 def point_table_at(spark: SparkSession, name: str, path: str) -> None:
-    """Create ``name`` over ``path`` or switch its location there (one catalog operation)."""
+    """Create ``name`` over the version folder ``path`` or switch its location there (one catalog
+    operation). The folders used so far are recorded with the table first."""
     ensure_database(spark, name)
     q = quote_name(name)
-    if table_exists(spark, name):
+    exists = table_exists(spark, name)
+    versions = path.rpartition("/")[0]
+    folders = list(dict.fromkeys([*(used_folders(spark, name) if exists else []), versions]))
+    recorded = json.dumps(folders).replace("\\", "\\\\").replace("'", "\\'")
+    if exists:
+        spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('{FOLDERS}' = '{recorded}')")
         spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {q}")
     else:
-        spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}' TBLPROPERTIES ('{FOLDERS}' = '{recorded}')")
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame, check=None, root: str | None = None) -> str:
@@ -69,9 +95,12 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, check=None, roo
 
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Register existing files as table ``name`` without copying them; the schema comes from
-    the files. Dropping the table later leaves the files in place."""
+    the files, and so do the partitions of a partitioned folder. Dropping the table later leaves
+    the files in place."""
     ensure_database(spark, name)
     spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(quote_name(name))):
+        spark.catalog.recoverPartitions(quote_name(name))
     return spark.table(name)
 
 
@@ -121,4 +150,4 @@ def append_evolve(spark: SparkSession, name: str, batch: DataFrame, root: str |
             for f in target.fields
         ]
     )
-    aligned.write.mode("append").insertInto(name)
+    aligned.write.mode("append").insertInto(quote_name(name))

@@ -14,6 +14,7 @@ from conftest import bag
 from lakeaudit.operators import lineage as L
 from lakeaudit.operators import quality as q
 from lakeaudit.operators import silver as sv
+from lakeaudit.plans.silver_scripts import qualify
 from lakeaudit.plans import quality_runs, table_jobs
 from lakeaudit.session import unique_name
 from lakeaudit.sources import tables
@@ -171,3 +172,26 @@ def test_maintain_databases_compacts_and_reports_old_versions(spark):
     assert got[("facts", "compact")][1] <= 3  # data file plus write markers
     assert got[("facts", "vacuum")][1] >= 50  # both replaced versions
     assert bag(spark.table(f"{db}.facts").collect()) == bag(rows.collect())
+
+
+def test_vacuum_reports_own_files_only(spark, tmp_path):
+    db = unique_name("vacuum")
+    lake = f"file:{tmp_path}/lake"
+    for folder in ("v-archive", "orders"):
+        spark.range(100).repartition(4).write.parquet(f"{lake}/{folder}")
+        tables.register_external(spark, f"{db}.{folder.replace('-', '_')}", f"{lake}/{folder}")
+    late = dt.datetime(2999, 1, 1)
+    assert table_jobs.vacuum_report(spark, f"{db}.v_archive", late).isEmpty()
+    table_jobs.compact_table(spark, f"{db}.v_archive")
+    old = [r["path"] for r in table_jobs.vacuum_report(spark, f"{db}.v_archive", late).collect()]
+    assert sum(p.endswith(".parquet") for p in old) == 4 and all("/lake/v-archive/" in p for p in old)
+
+
+def test_partitioned_folder_is_registered_whole(spark, tmp_path):
+    spark.range(10).selectExpr("id", "id % 3 as part").write.partitionBy("part").parquet(f"{tmp_path}/t")
+    assert tables.register_external(spark, f"{unique_name('parts')}.t", f"{tmp_path}/t").count() == 10
+
+
+def test_scripts_keep_quoted_text():
+    statement = "select 'bronze.x' as a, `bronze.y` from bronze.t"
+    assert qualify(statement, {"bronze": "b1"}) == "select 'bronze.x' as a, `bronze.y` from `b1`.t"

@@ -62,7 +62,7 @@ def snapshot_as_of(df: DataFrame, keys: Sequence[str], as_of: dt.datetime) -> Da
 def deleted_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys whose winning change is a delete, with its version and commit time."""
     return (
-        latest_changes(df, keys, keep_deletes=True)
+        latest_changes(df.select(*[quoted(k) for k in keys], CHANGE_TYPE, VERSION, COMMIT_TS), keys, keep_deletes=True)
         .where(F.col(CHANGE_TYPE) == "delete")
         .select(
             *[quoted(k) for k in keys],

@@ -146,7 +146,7 @@ def database_maintenance_report(
             frames.append(
                 targets.select(
                     "database", "table_name", F.lit(step).alias("step"), F.lit("error").alias("status"),
-                    F.lit(f"{type(exc).__name__}: {exc}"[:2000]).alias("error"),
+                    F.lit(f"{type(exc).__name__}: {exc}").alias("error"),
                     F.lit(None).cast("bigint").alias("files"), F.lit(None).cast("bigint").alias("bytes"),
                 )
             )

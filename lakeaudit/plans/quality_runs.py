@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeaudit.operators import quality as q
 from lakeaudit.plans.quality_reports import DEFAULT_RUN, JOURNAL
-from lakeaudit.session import unique_name
+from lakeaudit.session import checkpoint_root, unique_name
 from lakeaudit.sources import tables
 from lakeaudit.sources.lake import KeyRegistry, Lake, TableNotFound
 
@@ -44,6 +44,7 @@ def run_quarantine(
     Fails before writing anything when an AK or control column is missing.
     """
     q.require_columns(df, list(ak) + list(q.CONTROL_COLUMNS), f"quarantine of {run.from_table}")
+    checkpoint_root(spark)  # the header is checkpointed after the body is written
     obs = Observation(f"split_{unique_name('run')}")
     observed = df.observe(
         obs,
@@ -121,7 +122,7 @@ def sweep_registry(
             r = run_quarantine(spark, df, list(e.primary_key), run, body_table, header_table)
             counts = (r.clean_rows + r.quarantined_rows, r.clean_rows, r.quarantined_rows)
         except Exception as exc:  # one failing table must not stop the sweep
-            status = f"error: {type(exc).__name__}: {exc}"[:500]
+            status = f"error: {type(exc).__name__}: {exc}"
         finally:
             if flagged is not None:
                 flagged.unpersist()

@@ -12,9 +12,8 @@ from lakeaudit.plans import cdc_reports
 from lakeaudit.sources.lake import CDC_TABLES, Lake
 
 NAMES = [
-    ("CamelCase", "camel_case"),
-    ("CamelCase2", "camel_case2"),
-    ("CamelCaseAA", "camel_case_aa"),
+    ("CostCenter", "cost_center"),
+    ("IsStatisticalItem", "is_statistical_item"),
     ("ChartOfAccounts", "chart_of_accounts"),
     ("GLAccountHierarchy", "gl_account_hierarchy"),
     ("LedgerGLLineItem", "ledger_gl_line_item"),
@@ -37,8 +36,8 @@ def test_snake_case_column_expression_agrees(spark):
 
 
 def test_snake_case_columns_collision_fails(spark):
-    df = spark.createDataFrame([(1, 2)], "CamelCase int, camel_case int")
-    with pytest.raises(ValueError, match="CamelCase"):
+    df = spark.createDataFrame([(1, 2)], "CostCenter int, cost_center int")
+    with pytest.raises(ValueError, match="CostCenter"):
         snake_case_columns(df)
 
 
@@ -51,13 +50,13 @@ def test_snake_case_journal_keeps_rows(spark, odd_dir):
 
 
 def test_required_fields(spark):
-    df = spark.createDataFrame([("a", 1, None)], "name string, age int, email string")
-    rows = profile.required_fields(df, ["name", "age", "email", "address"]).collect()
+    df = spark.createDataFrame([("C1000", 2025, None)], "CompanyCode string, FiscalYear int, CostCenter string")
+    rows = profile.required_fields(df, ["CompanyCode", "FiscalYear", "CostCenter", "WBSElement"]).collect()
     assert [(r["pos"], r["field"], r["present"], r["null_count"]) for r in rows] == [
-        (1, "name", True, 0), (2, "age", True, 0), (3, "email", True, 1), (4, "address", False, None)
+        (1, "CompanyCode", True, 0), (2, "FiscalYear", True, 0), (3, "CostCenter", True, 1), (4, "WBSElement", False, None)
     ]
-    with pytest.raises(ValueError, match="address"):
-        profile.required_fields(df, ["name", "address"], strict=True)
+    with pytest.raises(ValueError, match="WBSElement"):
+        profile.required_fields(df, ["CompanyCode", "WBSElement"], strict=True)
 
 
 def test_null_profile_matches_sql(spark, odd_dir):

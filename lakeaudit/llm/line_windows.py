@@ -80,6 +80,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)
         ),
     )
+    named = {c: F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(others)}
     return (
         rows.join(
             covered,
@@ -88,11 +89,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         )
         .select(
             "doc_id",
-            *(F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(others)),
+            "others",
             F.when(F.col("later").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
             F.coalesce(F.size(F.array_distinct(gone)), F.lit(0)).alias("lines_removed"),
         )
-        .select(*(f"`{c}`" for c in docs.columns if c != "lines_removed"), "lines_removed")
+        .select(*(named.get(c, c) for c in docs.columns if c != "lines_removed"), "lines_removed")
     )
 
 

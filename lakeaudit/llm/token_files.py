@@ -10,6 +10,7 @@ doc_ids, counts, control, data``. Documents are in ascending order of ``doc_id``
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -32,8 +33,12 @@ BLOCK = 256
 #: Data bytes of the four ids that each control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
-#: A white-space character and a blank.
-RUNS = [f"{chr(c)} " for c in range(0x3001) if chr(c).isspace()]
+#: Letters at the start of a piece, as a rule; ``isalpha`` decides.
+LETTERS = re.compile(r" ?[^\W\d_]+")
+
+
+class BlankRun(ValueError):
+    """A piece whose last character is white space, so that a token may reach over the blank after it."""
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -81,17 +86,30 @@ class TextEncoder(dict):
         rest = iter(range(256, 512))
         self.spelling = {b: b if b in printable else next(rest) for b in range(256)}
         self.blank = chr(self.spelling[32])
+        self.line_end = self.bytes_of(self.tokenizer.encode("\n", add_special_tokens=False).ids)
 
     def bytes_of(self, ids: list[int]) -> bytes:
         return array("H" if self.kind.itemsize == 2 else "I", ids).tobytes()
 
     def _encode(self, piece: str) -> bytes:
-        if piece.isalpha():  # a blank and letters are one word to the pre-tokenizer
-            word = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
-            return self.bytes_of([t.id for t in self.model.tokenize(self.blank + word)])
+        letters = piece.removeprefix(" ")
+        if letters.isalpha():  # letters and the blank before them are one word to the pre-tokenizer
+            word = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.spelling)
+            return self.bytes_of([t.id for t in self.model.tokenize(word if piece[0] == " " else self.blank + word)])
         text = piece[1:] if piece[:1] == " " else f" {piece}"
         return self.bytes_of(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _encode_parts(self, piece: str) -> bytes:
+        """Ids of a piece, cut where the pre-tokenizer cuts it: at a line end, and after its first letters."""
+        if piece.count("\n") == 1:
+            before, after = piece.split("\n")
+            if before and after and not before[-1].isspace() and not after[0].isspace():
+                return self[before] + self.line_end + self[f" {after}"]
+        letters = LETTERS.match(piece)
+        if letters and letters.end() < len(piece) and letters[0].removeprefix(" ").isalpha():
+            return self[letters[0]] + self[f" {piece[letters.end():]}"]
+        return self._encode(piece)
+
     def __missing__(self, piece: str) -> bytes:
         known = self.known
         ids = known.get(piece)
@@ -100,22 +118,24 @@ class TextEncoder(dict):
                 self.clear()
             self[piece] = ids
             return ids
+        if piece[-1:].isspace() or not piece:
+            raise BlankRun
         if len(known) >= self.LIMIT:
             known.clear()
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha():  # letters and a stop are two words to it
-            ids = (known.get(piece[:-1]) or self._encode(piece[:-1])) + self[f" {piece[-1]}"]
-        else:
-            ids = self._encode(piece)
+        ids = self._encode_parts(piece)
         if len(piece) < 100:
             known[piece] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
+        if not text:
+            return b""
         pieces = text.split(" ")
-        if text[:1] == " " or text[-1:] == " " or any(run in text for run in RUNS):
-            return self[f" {text}"]  # runs of blanks are not cut
         pieces[0] = f" {pieces[0]}"
-        return b"".join(map(self.__getitem__, pieces))
+        try:
+            return b"".join(map(self.__getitem__, pieces))
+        except BlankRun:  # such pieces are never kept, so each text that holds one comes here
+            return self._encode(f" {text}")
 
 
 @cache

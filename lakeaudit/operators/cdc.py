@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeaudit.functions.text import quoted
@@ -59,6 +59,23 @@ def snapshot_as_of(df: DataFrame, keys: Sequence[str], as_of: dt.datetime) -> Da
     return latest_changes(df.where(F.col(COMMIT_TS) <= F.lit(as_of).cast("timestamp_ntz")), keys)
 
 
+def history(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every state of each key with the period in which it held: ``valid_from`` is its commit time,
+    ``valid_to`` that of the key's next change, a delete included, or NULL.
+
+    One change counts per key and version; late rows take their place by version. The window
+    streams over sorted rows that are already reduced.
+    """
+    changes = latest_changes(df, [*keys, VERSION], keep_deletes=True)
+    following = F.lead(COMMIT_TS).over(Window.partitionBy(*[quoted(k) for k in keys]).orderBy(VERSION))
+    business = [quoted(c) for c in df.columns if c not in CDC_COLUMNS]
+    return (
+        changes.select(*business, VERSION, CHANGE_TYPE, F.col(COMMIT_TS).alias("valid_from"), following.alias("valid_to"))
+        .where(F.col(CHANGE_TYPE) != "delete")
+        .drop(CHANGE_TYPE)
+    )
+
+
 def deleted_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys whose winning change is a delete, with its version and commit time."""
     return (

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeaudit.operators.cdc import latest_changes
+from lakeaudit.operators.cdc import CHANGE_TYPE, COMMIT_TS, VERSION, latest_changes
 from lakeaudit.operators.quality import clean_rows
 from lakeaudit.session import checkpoint_root
 
@@ -176,6 +176,8 @@ def balance_rollup(
     )
 
 
-def current_lines(journal: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Clean journal lines reduced to their latest change per key, deletes dropped."""
-    return latest_changes(clean_rows(journal), list(keys))
+def current_lines(journal: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Clean journal lines reduced to their latest change per key, deletes dropped. Of the other
+    columns only ``columns`` are read."""
+    needed = dict.fromkeys([*keys, *columns, CHANGE_TYPE, VERSION, COMMIT_TS])
+    return latest_changes(clean_rows(journal).select(*needed), list(keys))

@@ -26,6 +26,7 @@ from lakeaudit.functions.text import (
     packed_values,
     quoted,
 )
+from lakeaudit.session import saved
 
 FLAG = "_quality_ak"
 INGEST = "_dt_ingest"
@@ -97,9 +98,9 @@ def flag_rows(df: DataFrame, ak: Sequence[str]) -> DataFrame:
     """Add ``_quality_ak``, ``row_sha2`` and ``ak_sha2`` to a raw table by its alternate key.
 
     ``null_key`` when any AK column is NULL, else ``duplicate_key`` when the AK tuple occurs in
-    more than one row, else ``''``. The key counts are pre-aggregated (map-side partial
-    aggregation) and joined back, so a hot key is split by adaptive skew-join handling instead
-    of landing whole in one window partition.
+    more than one row, else ``''``. The repeated keys are counted with partial aggregation and
+    saved first: the join back then has a plain shuffle on either side, which adaptive execution
+    splits when a key is hot.
     """
     require_columns(df, ak, "table to flag")
     cols = list(df.columns)
@@ -111,7 +112,7 @@ def flag_rows(df: DataFrame, ak: Sequence[str]) -> DataFrame:
         .where(F.col("_ak_rows") > 1)
     )
     cond = [quoted(k) == F.col(a) for k, a in zip(ak, key_alias)]
-    joined = df.join(counts, cond, "left")
+    joined = df.join(saved(counts, "repeated-keys"), cond, "left")
     flag = (
         F.when(any_null(ak), F.lit(NULL_KEY))
         .when(F.col("_ak_rows").isNotNull(), F.lit(DUPLICATE_KEY))
@@ -292,6 +293,30 @@ def duplicate_key_groups(df: DataFrame, ak: Sequence[str], ts: str = "_commit_ti
     )
 
 
+def open_issues(df: DataFrame, ak: Sequence[str]) -> DataFrame:
+    """Keys of a flagged CDC table whose newest change is still quarantined, with the number of
+    their quarantined rows and the first and last ingest date of these.
+
+    A later clean change, a delete included, closes a key; pre-images count for nothing. One
+    partial aggregate per key, so a hot key is reduced before the shuffle.
+    """
+    require_columns(df, [*ak, FLAG, INGEST, "_change_type", "_commit_version"], "flagged table")
+    issue = ~is_clean()
+    return (
+        df.where(F.col("_change_type") != "update_preimage")
+        .groupBy(*[quoted(k) for k in ak])
+        .agg(
+            F.max("_commit_version").alias("_newest"),
+            F.max(F.when(issue, F.col("_commit_version"))).alias("_newest_issue"),
+            F.count_if(issue).alias("issue_rows"),
+            F.min(F.when(issue, F.col(INGEST))).alias("first_ingest"),
+            F.max(F.when(issue, F.col(INGEST))).alias("last_ingest"),
+        )
+        .where(F.col("_newest") == F.col("_newest_issue"))
+        .drop("_newest", "_newest_issue")
+    )
+
+
 def key_digest_consistency(df: DataFrame, ak: Sequence[str]) -> DataFrame:
     """Disagreements between ``ak_sha2`` and the AK values.
 

@@ -26,7 +26,9 @@ def balance_rollup_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     nodes = h.current_nodes(lake.table(NODES))
     entry = KeyRegistry(lake.table("key_registry")).entry(JOURNAL)
-    lines = h.current_lines(lake.table(entry.source_table), entry.primary_key)
+    lines = h.current_lines(
+        lake.table(entry.source_table), entry.primary_key, ["GLAccount", "PostingDate", "AmountInCompanyCodeCurrency"]
+    )
     return h.balance_rollup(h.flatten(nodes), nodes, lines)
 
 

@@ -32,6 +32,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new shared work folder and read it back.
+
+    What is used several times is then computed once, and joins start from a plain scan, which
+    adaptive execution can split when a key is hot.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(label: str) -> str:
     """A table name that does not clash with other runs."""
     return f"{label}_{uuid.uuid4().hex[:10]}"

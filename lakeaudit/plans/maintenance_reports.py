@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeaudit.operators import files
-from lakeaudit.session import broadcast_if_small
+from lakeaudit.session import broadcast_if_small, saved
 from lakeaudit.sources.lake import Lake
 
 # Databases the nightly maintenance covers.
@@ -103,54 +103,48 @@ def database_maintenance_report(
 ) -> DataFrame:
     """Profile, compaction and vacuum report of every maintained table, three rows per table.
 
-    Each step is one distributed job over all tables. A step that fails is reported with status
-    ``error`` and its message on every table's row for that step, and the other steps still run.
+    Each step is one distributed job over all tables. If it fails, the step runs table by table, so
+    that only the tables at fault are reported with status ``error`` and the whole message.
     """
     lake = Lake(spark, lake_dir)
-    catalog = lake.table("catalog_objects")
-    targets = files.maintenance_targets(catalog, databases).select("database", "table_name", "location")
-    tables = broadcast_if_small(targets, MAX_BROADCAST_TABLES)
-    log = lake.table("commit_log")
-    listing = lake.table("file_listing")
-
-    def profile_step() -> DataFrame:
-        p = files.table_file_profile(listing, log, tables)
-        return p.select("database", "table_name", F.col("live_files").alias("files"), F.col("live_bytes").alias("bytes"))
-
-    def compact_step() -> DataFrame:
-        plan = files.compaction_plan(log, tables).groupBy("database", "table_name").agg(
-            F.sum("small_files").alias("files"), F.sum("small_bytes").alias("bytes")
-        )
-        return targets.select("database", "table_name").join(plan, ["database", "table_name"], "left")
-
-    def vacuum_step() -> DataFrame:
-        cands = files.vacuum_candidates(listing, log, tables, as_of).groupBy("database", "table_name").agg(
-            F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes")
-        )
-        return targets.select("database", "table_name").join(cands, ["database", "table_name"], "left")
+    targets = files.maintenance_targets(lake.table("catalog_objects"), databases).select("database", "table_name", "location")
+    key = ["database", "table_name"]
+
+    def profile(tables: DataFrame) -> DataFrame:
+        found = files.table_file_profile(lake.table("file_listing"), lake.table("commit_log"), tables)
+        return found.select(*key, F.col("live_files").alias("files"), F.col("live_bytes").alias("bytes"))
+
+    def compact(tables: DataFrame) -> DataFrame:
+        plan = files.compaction_plan(lake.table("commit_log"), tables)
+        return plan.groupBy(*key).agg(F.sum("small_files").alias("files"), F.sum("small_bytes").alias("bytes"))
+
+    def vacuum(tables: DataFrame) -> DataFrame:
+        unused = files.vacuum_candidates(lake.table("file_listing"), lake.table("commit_log"), tables, as_of)
+        return unused.groupBy(*key).agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"))
+
+    def report(step: str, measured: DataFrame, error: str | None = None) -> DataFrame:
+        status = F.lit("ok" if error is None else "error").alias("status")
+        figures = [
+            (F.lit(None) if error is not None else F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
+            for c in ("files", "bytes")
+        ]
+        return measured.select(*key, F.lit(step).alias("step"), status, F.lit(error).cast("string").alias("error"), *figures)
+
+    def run(step: str, measure, tables: DataFrame) -> DataFrame:
+        return saved(report(step, tables.select(*key).join(measure(tables), key, "left")), f"maintenance-{step}")
 
     frames = []
-    for step, build in (("profile", profile_step), ("compact", compact_step), ("vacuum", vacuum_step)):
+    for step, measure in (("profile", profile), ("compact", compact), ("vacuum", vacuum)):
         try:
-            measured = build()
-            measured.schema  # resolve the plan now so analysis errors count as this step's failure
-            frames.append(
-                measured.select(
-                    "database", "table_name", F.lit(step).alias("step"), F.lit("ok").alias("status"),
-                    F.lit(None).cast("string").alias("error"),
-                    F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
-                    F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-                )
-            )
-        except Exception as exc:  # a failed step is reported as data, the job carries on
-            frames.append(
-                targets.select(
-                    "database", "table_name", F.lit(step).alias("step"), F.lit("error").alias("status"),
-                    F.lit(f"{type(exc).__name__}: {exc}").alias("error"),
-                    F.lit(None).cast("bigint").alias("files"), F.lit(None).cast("bigint").alias("bytes"),
-                )
-            )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+            frames.append(run(step, measure, targets))
+        except Exception:
+            for database, table in targets.select(*key).collect():
+                one = targets.where((F.col("database") == database) & (F.col("table_name") == table))
+                try:
+                    frames.append(run(step, measure, one))
+                except Exception as exc:  # a failed step is reported as data, the job carries on
+                    frames.append(report(step, one, f"{type(exc).__name__}: {exc}"))
+    return reduce(DataFrame.unionByName, frames)
 
 
 # Plain SQL statements of the file accounting, used to check the jobs above on small lakes.

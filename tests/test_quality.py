@@ -64,7 +64,7 @@ def test_body_packs_one_element_per_column(awkward):
     for row in rows:
         assert len(row["column_values"]) == len(row["column_names"]) == len(awkward.columns)
         assert len(row["ak_keys_values"]) == 3
-        assert row["job_id"] == "test12345"
+        assert row["job_id"] == RUN.job_id
     null_key = [r for r in rows if r["_quality_ak"] == "null_key"][0]
     assert null_key["ak_keys_values"] == ["H1", "000002", None]
     assert null_key["column_values"][3] == "line\nbreak"

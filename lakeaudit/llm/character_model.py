@@ -3,6 +3,9 @@
 Bytes fall into 64 classes, so that four of them make a number below 2**24. That bounds the counts,
 the model and what the driver gets, whatever the size of the corpus. The model is kept in sorted
 arrays, one for each order, and read by binary search.
+
+A group of copies or near copies weighs as much as one text, however many there are: texts of a
+group share the least hash of their passages, or one of a few such marks.
 """
 
 from __future__ import annotations
@@ -12,12 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeaudit.llm.common import slices
 
 ORDER, BITS = 4, 6
+#: Marks of a text; near copies miss all of them only by a rare chance.
+MARKS = 3
+#: Most groups of copies, the largest ones, that tasks know; others hold fewer rows than one in as many.
+GROUPS = 500_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE, DIGIT, STOP, OTHER, FOREIGN = 52, 53, 54, 55, 56
 
 
@@ -45,31 +54,84 @@ def grams(text: bytes) -> np.ndarray:
     return codes
 
 
-def count_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of all n-grams of ``text``, in ascending order of code."""
+def copy_marks(codes: np.ndarray) -> list[int]:
+    """The least hashes, in ``MARKS`` orders, of all passages of 32 characters, given a text's n-grams."""
+    if not len(codes):
+        return [0] * MARKS
+    passages = np.append(codes, np.zeros(28, np.uint32)).astype(np.uint64)
+    for step in (4, 8, 16):
+        passages = passages[:-step] * _ODD + passages[step:]
+    marks = []
+    for _ in range(MARKS):
+        passages = (passages ^ (passages >> np.uint64(31))) * _ODD
+        marks.append(int(passages.min() >> np.uint64(1)))
+    return marks
+
+
+@dataclass
+class Copies:
+    """Marks that several texts share, in ascending order, and how many texts do."""
+
+    marks: np.ndarray
+    counts: np.ndarray
+
+    def group(self, codes: np.ndarray) -> tuple[int, int]:
+        """The mark that a text shares with most others, and the number of texts that have it."""
+        own = copy_marks(codes)
+        if not len(self.marks):
+            return own[0], 1
+        at, known = _find(self.marks, np.array(own))
+        counts = np.where(known, self.counts[at], 1)
+        most = int(counts.argmax())
+        return own[most], int(counts[most])
+
+
+def find_copies(docs: DataFrame) -> Copies:
+    """The groups of copies and near copies among the texts."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            marks = [copy_marks(grams(t.encode())) for t in batch.column("text").to_pylist() if t]
+            columns = np.array(marks, np.int64).reshape(-1, MARKS)
+            yield pa.RecordBatch.from_arrays([pa.array(columns.ravel())], ["mark"])
+
+    table = (
+        docs.select("text")
+        .mapInArrow(mark, "mark long")
+        .groupBy("mark")
+        .agg(F.count("*").alias("n"))
+        .filter("n > 1")
+        .orderBy(F.desc("n"), "mark")
+        .limit(GROUPS)
+        .toArrow()
+        .sort_by("mark")
+    )
+    return Copies(*(table.column(c).to_numpy() for c in ("mark", "n")))
+
+
+def count_grams(docs: DataFrame, copies: Broadcast[Copies]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and counts of all n-grams of ``text``, in ascending order of code.
+
+    The texts of a group of copies count as one between them, rounded up.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (ORDER * BITS), np.int32)
-        spilled = []
-        seen = 0
+        total = np.zeros(1 << (ORDER * BITS))
+        known = copies.value
         for batch in slices(batches):
-            codes = [grams(t.encode()) for t in batch.column("text").to_pylist() if t]
-            for own in codes:
-                if seen + len(own) >= 1 << 31:
-                    spilled.append(total.copy())
-                    total[:], seen = 0, 0
-                np.add.at(total, own, 1)
-                seen += len(own)
-        for part in [*spilled, total]:
-            used = np.flatnonzero(part)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(part[used].astype(np.int64))], ["code", "n"])
+            for text in batch.column("text").to_pylist():
+                if text:
+                    own = grams(text.encode())
+                    np.add.at(total, own, 1 / known.group(own)[1])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["code", "n"])
 
     table = (
-        docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+        docs.select("text").mapInArrow(count, "code long, n double").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     )
     codes, counts = (table.column(c).to_numpy() for c in ("code", "n"))
     by_code = np.argsort(codes)
-    return codes[by_code].astype(np.uint32), counts[by_code]
+    return codes[by_code].astype(np.uint32), np.ceil(counts[by_code] - 1e-3).clip(1).astype(np.int64)
 
 
 @dataclass

@@ -2,7 +2,8 @@
 
 A character model counted over the whole corpus gives each text a perplexity. A text passes if its
 log perplexity lies near the median of its language: within ``BAND`` times the spread between the
-quartiles, more for short texts, whose perplexity varies by chance.
+quartiles, more for short texts, whose perplexity varies by chance. Model, median and quartiles count
+each group of copies or near copies once, so that a text found in many places does not set the norm.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeaudit.llm.character_model import count_grams, grams, kneser_ney, score
+from lakeaudit.llm.character_model import count_grams, find_copies, grams, kneser_ney, score
 from lakeaudit.llm.common import broadcast_if_bounded, read_table, slices, stored
 
 MIN_WORDS = 50
@@ -64,7 +65,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     own. Repeated rows and NULL ids are rows like others; further columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    codes, counts = count_grams(rows)
+    copies = docs.sparkSession.sparkContext.broadcast(find_copies(rows))
+    codes, counts = count_grams(rows, copies)
     orders = kneser_ney(codes, counts) if len(codes) else []
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -72,19 +74,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             found = np.array([rule_counts(t) for t in texts], np.int64).reshape(-1, 5)
-            size, log = [], []
+            size, log, group = [], [], []
             for text in map(str.encode, texts):
+                own = grams(text)
                 size.append(len(text))
-                log.append(-float(score(orders, grams(text)).mean()) if text else None)
+                log.append(-float(score(orders, own).mean()) if text else None)
+                group.append(copies.value.group(own)[0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), *map(pa.array, found.T.copy()),
-                 pa.array(size, pa.int64()), pa.array(log, pa.float64())],
-                ["doc_id", "lang", *names, "size", "log_perplexity"],
+                 pa.array(size, pa.int64()), pa.array(log, pa.float64()), pa.array(group, pa.int64())],
+                ["doc_id", "lang", *names, "size", "log_perplexity", "copies"],
             )
 
-    schema = f"doc_id long, lang string, {', '.join(f'{n} long' for n in names)}, size long, log_perplexity double"
+    schema = f"doc_id long, lang string, {', '.join(f'{n} long' for n in names)}, size long, log_perplexity double, copies long"
     measured = stored(rows.mapInArrow(measure, schema), "quality-counts")
-    quartiles = measured.groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
+    once = measured.groupBy("lang", "copies").agg(F.avg("log_perplexity").alias("log_perplexity"))
+    quartiles = once.groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
     width = F.greatest(F.lit(BAND) * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST)) * F.sqrt(1 + SHORT / F.col("size"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     usual = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= width

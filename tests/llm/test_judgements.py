@@ -106,6 +106,24 @@ def test_rules_reject_garbled_text_and_keep_prose(spark, sf001):
     assert not any(r["kept"] for r in by_kind["garbled"])
 
 
+def test_many_copies_do_not_widen_the_band(spark, sf001):
+    docs = read_table(spark, sf001, "documents").filter("lang = 'en'")
+    labels = read_table(spark, sf001, "labels")
+    good = docs.join(labels.filter("quality = 1 and toxic = 0"), "doc_id", "left_semi").filter("n_chars > 1500")
+    copied = good.orderBy("doc_id").limit(1)
+    n = docs.count() // 2
+    # Made up: exact copies, and near copies that differ in the last word.
+    copies = copied.crossJoin(spark.range(n).withColumnRenamed("id", "k")).select(
+        (F.col("k") + 1_000_000).alias("doc_id"),
+        F.when(F.col("k") % 2 == 0, F.col("text")).otherwise(F.concat("text", F.lit(" copy"), "k")).alias("text"),
+        "lang", "source", "n_chars",
+    )
+    alone = {r["doc_id"]: r["kept"] for r in quality_rules.judge_quality(docs).collect()}
+    among = {r["doc_id"]: r["kept"] for r in quality_rules.judge_quality(docs.unionByName(copies)).collect()}
+    assert sum(among[i] != kept for i, kept in alone.items()) <= 0.02 * len(alone)
+    assert all(among[i] for i in among if i >= 1_000_000)
+
+
 def test_rules_of_odd_rows(clashing_docs, no_docs):
     rows = quality_rules.judge_quality(clashing_docs).collect()
     assert len(rows) == 11 and all(r["base_failed"] and not r["kept"] for r in rows)

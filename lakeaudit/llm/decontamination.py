@@ -2,8 +2,8 @@
 
 Texts are brought to templates: numbers, names inside a sentence and units after a number become
 typed placeholders. Documents and items meet in a hash join on windows of five template words.
-Where enough of an item's windows occur, the values in the placeholders are compared: within one
-passage each value of the item must stand for one value of the document throughout.
+Where enough of an item's windows occur, the values in the placeholders are compared: within the
+windows of one passage each value of the item must stand for one value of the document throughout.
 """
 
 from __future__ import annotations
@@ -30,21 +30,27 @@ PUNCTUATION = ".,;:!?\"'()[]"
 
 
 def _template(text: Column) -> Column:
-    """``text`` with typed placeholders, in lower case, without punctuation."""
+    """``text`` with typed placeholders, in lower case."""
     named = F.regexp_replace(text, NAME, "<name>")
     counted = F.regexp_replace(named, NUMBER, "<num>")
-    measured = F.regexp_replace(counted, rf"<num>( ?){UNIT}(?![\p{{L}}])", "<num>$1<unit>")
-    return F.translate(F.lower(measured), PUNCTUATION, "")
+    return F.lower(F.regexp_replace(counted, rf"<num>( ?){UNIT}(?![\p{{L}}])", "<num>$1<unit>"))
 
 
-def _plain(word: Column) -> Column:
-    return F.translate(word, PUNCTUATION, "")
+def _plain(text: Column) -> Column:
+    return F.translate(text, PUNCTUATION, "")
 
 
 def _words(text: Column) -> Column:
     return F.split(text, r"[ \t\n\u000B\f\r]+")
 
 
+def _tokens(text: Column) -> Column:
+    """``t``, the template word, and ``v``, what the text has there; free-standing punctuation is none."""
+    pairs = F.arrays_zip(_words(_template(text)).alias("t"), _words(text).alias("v"))
+    plain = F.transform(pairs, lambda w: F.struct(_plain(w["t"]).alias("t"), _plain(w["v"]).alias("v")))
+    return F.filter(plain, lambda w: w["t"] != "")
+
+
 def _window_hashes(text: Column) -> Column:
     """A hash for each window of template words; a shorter text is one window."""
 
@@ -52,7 +58,8 @@ def _window_hashes(text: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - WINDOW + 1, F.lit(1)))
         return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, WINDOW)))
 
-    return let(F.transform(_words(_template(text)), lambda w: F.xxhash64(w)), of)
+    words = F.array_remove(_words(_plain(_template(text))), "")
+    return let(F.transform(words, lambda w: F.xxhash64(w)), of)
 
 
 def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,22 +98,21 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         suspects.select("doc_id", F.posexplode(_window_hashes(F.col("text"))).alias("place", "window"))
         .join(windows, "window")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("window").alias("found"))
+        .agg(F.collect_set(F.struct("at", "window")).alias("found"))
+    )
+    slots = questions.select("item_id", F.posexplode(_tokens(F.col("text"))).alias("slot", "word")).filter(
+        F.col("word.t").rlike("<(num|name|unit)>")
     )
-    slots = questions.select(
-        "item_id",
-        F.posexplode(F.arrays_zip(_words(_template(F.col("text"))).alias("t"), _words(F.col("text")).alias("v"))).alias(
-            "slot", "word"
-        ),
-    ).filter(F.col("word.t").rlike("<(num|name|unit)>"))
-    own = suspects.select(F.col("doc_id").alias("own_id"), _words(F.col("text")).alias("words"))
+    own = suspects.select(F.col("doc_id").alias("own_id"), _tokens(F.col("text"))["v"].alias("words"))
+    covered = F.exists("found", lambda w: F.col("slot").between(w["at"], w["at"] + WINDOW - 1))
     checked = (
         passages.join(slots, "item_id")
+        .filter(covered)
         .join(own, F.col("doc_id").eqNullSafe(F.col("own_id")))
         .select(
             "doc_id", "item_id", "shift",
-            _plain(F.col("word.v")).alias("value"),
-            _plain(F.get("words", F.col("slot") + F.col("shift"))).alias("here"),
+            F.col("word.v").alias("value"),
+            F.get("words", F.col("slot") + F.col("shift")).alias("here"),
         )
         .groupBy("doc_id", "item_id", "shift", "value")
         .agg(F.countDistinct("here").alias("readings"), F.max(F.col("here") != F.col("value")).alias("changed"))
@@ -125,7 +131,7 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         .filter(F.coalesce("readings", F.lit(1)) <= 1)
         .groupBy("doc_id", "item_id")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("found.window")))).alias("found"),
             F.coalesce(F.max("changed"), F.lit(False)).alias("changed_values"),
         )
         .join(totals, "item_id")

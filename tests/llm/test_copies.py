@@ -124,6 +124,9 @@ ITEM = "A train from Dover covers 120 miles in 3 hours, so how far does the trai
         (ITEM, True, False),
         (f"Some words before. {ITEM} And some words after it.", True, False),
         (ITEM.replace("120", "95").replace("Dover", "Leeds").replace("miles", "km"), True, True),
+        (f"Question : {ITEM}", True, False),
+        (ITEM.replace(",", " ,").replace("?", " ?"), True, False),
+        (ITEM.replace("how far does", "how far then does"), True, False),
         (ITEM.replace("Dover", "Leeds", 1), False, None),  # one name of the item cannot stand for two
         ("A train from Dover is late today, and nobody knows how far it will travel.", False, None),
     ],

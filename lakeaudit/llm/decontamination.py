@@ -1,9 +1,10 @@
 """Find documents that leak benchmark questions, also with other numbers, names or units.
 
-Texts are brought to templates: numbers, names inside a sentence and units after a number become
-typed placeholders. Documents and items meet in a hash join on windows of five template words.
+Texts are brought to templates: numbers, capitalised words and units after a number become typed
+placeholders. Documents and items meet in a hash join on windows of five template words.
 Where enough of an item's windows occur, the values in the placeholders are compared: within the
-windows of one passage each value of the item must stand for one value of the document throughout.
+windows of one passage each value of the item must stand for one value of the document throughout. A capitalised word that
+begins a sentence may be no name: if the texts mostly write it small, it has to be the same in both.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ CONTAINED = 0.8
 #: Windows or document ids that may be sent to every task; with more, joins are shuffled.
 BROADCAST_ROWS = 500_000
 
-NAME = r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+"
+NAME = r"\p{Lu}(?<!\p{L}\p{Lu})\p{Ll}+"
+NAME_INSIDE = r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+"
 NUMBER = r"[0-9][0-9.,]*(?<=[0-9])"
 UNIT = (
     r"(?:kilometers?|meters?|miles?|feet|inches|kilograms?|grams?|pounds?|liters?|gallons?|hours?|minutes?"
@@ -45,12 +47,52 @@ def _words(text: Column) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    """``t``, the template word, and ``v``, what the text has there; free-standing punctuation is none."""
-    pairs = F.arrays_zip(_words(_template(text)).alias("t"), _words(text).alias("v"))
+    """``t``, the template word, and ``v``, what the text has there; free-standing punctuation is none.
+
+    Capitalised words are ``<name>`` inside a sentence and ``<first>`` elsewhere.
+    """
+    named = F.regexp_replace(F.regexp_replace(text, NAME_INSIDE, "<name>"), NAME, "<first>")
+    pairs = F.arrays_zip(_words(_template(named)).alias("t"), _words(text).alias("v"))
     plain = F.transform(pairs, lambda w: F.struct(_plain(w["t"]).alias("t"), _plain(w["v"]).alias("v")))
     return F.filter(plain, lambda w: w["t"] != "")
 
 
+def _small_words(texts: DataFrame) -> DataFrame:
+    """``word``: those that the texts write small more often than as a name inside a sentence."""
+    small = F.when(F.col("w.t") == "<name>", -1).when(F.col("w.t") == F.col("w.v"), 1)
+    return (
+        texts.select(F.explode(_tokens(F.col("text"))).alias("w"))
+        .select(F.lower("w.v").alias("word"), small.alias("small"))
+        .groupBy("word")
+        .agg(F.sum("small").alias("small"))
+        .filter("small > 0")
+        .select("word")
+    )
+
+
+def _compared(found: Column, values: Column) -> Column:
+    """``windows`` of a passage that hold, ``changed`` and ``consistent`` for the values in them.
+
+    Windows with another word where both texts must have the same do not hold.
+    """
+
+    def covers(window: Column, value: Column) -> Column:
+        return value["slot"].between(window["at"], window["at"] + WINDOW - 1)
+
+    def of(held: Column) -> Column:
+        def judge(inside: Column) -> Column:
+            readings = F.array_distinct(F.transform(inside, lambda v: F.struct(v["value"], v["here"])))
+            return F.struct(
+                F.transform(held, lambda w: w["window"]).alias("windows"),
+                F.exists(inside, lambda v: v["here"] != v["value"]).alias("changed"),
+                (F.size(readings) == F.size(F.array_distinct(F.transform(inside, lambda v: v["value"])))).alias("consistent"),
+            )
+
+        return let(F.filter(values, lambda v: ~v["other"] & F.exists(held, lambda w: covers(w, v))), judge)
+
+    return let(F.filter(found, lambda w: ~F.exists(values, lambda v: v["other"] & covers(w, v))), of)
+
+
 def _window_hashes(text: Column) -> Column:
     """A hash for each window of template words; a shorter text is one window."""
 
@@ -101,38 +143,49 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("at", "window")).alias("found"))
     )
     slots = questions.select("item_id", F.posexplode(_tokens(F.col("text"))).alias("slot", "word")).filter(
-        F.col("word.t").rlike("<(num|name|unit)>")
+        F.col("word.t").rlike("<(num|name|first|unit)>")
     )
-    own = suspects.select(F.col("doc_id").alias("own_id"), _tokens(F.col("text"))["v"].alias("words"))
+    own = suspects.select(F.col("doc_id").alias("own_id"), _tokens(F.col("text")).alias("words"))
+    small = stored(_small_words(suspects.select("text").unionByName(questions.select("text"))), "leak-small-words")
+    small = broadcast_if_bounded(small, BROADCAST_ROWS)
     covered = F.exists("found", lambda w: F.col("slot").between(w["at"], w["at"] + WINDOW - 1))
-    checked = (
+    read = (
         passages.join(slots, "item_id")
         .filter(covered)
         .join(own, F.col("doc_id").eqNullSafe(F.col("own_id")))
-        .select(
-            "doc_id", "item_id", "shift",
-            F.col("word.v").alias("value"),
-            F.get("words", F.col("slot") + F.col("shift")).alias("here"),
-        )
-        .groupBy("doc_id", "item_id", "shift", "value")
-        .agg(F.countDistinct("here").alias("readings"), F.max(F.col("here") != F.col("value")).alias("changed"))
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(F.max("readings").alias("readings"), F.max("changed").alias("changed"))
+        .select("doc_id", "item_id", "shift", "slot", "word", F.get("words", F.col("slot") + F.col("shift")).alias("here"))
+    )
+    for side in ("word", "here"):
+        first = F.when(F.col(f"{side}.t") == "<first>", F.lower(f"{side}.v"))
+        known = small.select(F.col("word").alias(f"{side}_small"))
+        read = read.join(known, first == F.col(f"{side}_small"), "left")
+    ordinary = F.col("word_small").isNotNull() | F.col("here_small").isNotNull()
+    value = F.struct(
+        "slot",
+        F.col("word.v").alias("value"),
+        F.col("here.v").alias("here"),
+        (ordinary & (F.col("word.v") != F.col("here.v"))).alias("other"),
+    )
+    values = (
+        read.groupBy("doc_id", "item_id", "shift")
+        .agg(F.collect_set(value).alias("values"))
         .withColumnsRenamed({"doc_id": "c_doc", "item_id": "c_item", "shift": "c_shift"})
     )
+    none = F.array().cast("array<struct<slot:int,value:string,here:string,other:boolean>>")
     return (
         passages.join(
-            checked,
+            values,
             F.col("doc_id").eqNullSafe(F.col("c_doc"))
             & (F.col("item_id") == F.col("c_item"))
             & (F.col("shift") == F.col("c_shift")),
             "left",
         )
-        .filter(F.coalesce("readings", F.lit(1)) <= 1)
+        .select("doc_id", "item_id", _compared(F.col("found"), F.coalesce("values", none)).alias("passage"))
+        .filter("passage.consistent")
         .groupBy("doc_id", "item_id")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("found.window")))).alias("found"),
-            F.coalesce(F.max("changed"), F.lit(False)).alias("changed_values"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("passage.windows")))).alias("found"),
+            F.max("passage.changed").alias("changed_values"),
         )
         .join(totals, "item_id")
         .withColumn("contained", F.col("found") / F.col("windows"))

@@ -137,6 +137,26 @@ def test_leaks_with_other_values(spark, text, leaked, changed):
     assert [(r["doc_id"], r["item_id"], r["changed_values"]) for r in found] == ([(1, 9, changed)] if leaked else [])
 
 
+APPLES = (
+    "Anna has 12 apples and buys 7 more. Anna then gives 5 apples to each of her 2 friends. "
+    "The rest of the apples stay in the box. The box is full. How many apples are left?"
+)
+
+
+@pytest.mark.parametrize(
+    "text, leaked, changed",
+    [
+        (APPLES.replace("Anna", "Ben"), True, True),
+        (APPLES.replace("The rest", "This rest"), True, False),  # no name: it need not change throughout
+        (APPLES.replace("Anna", "Ben", 1), False, None),
+    ],
+)
+def test_leaks_with_names_that_begin_sentences(spark, text, leaked, changed):
+    docs = spark.createDataFrame([(1, text)], SCHEMA)
+    found = leaked_items(docs, spark.createDataFrame([(9, APPLES)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["changed_values"]) for r in found] == ([(1, 9, changed)] if leaked else [])
+
+
 def test_all_verbatim_items_are_found(spark, sf001):
     docs, items = read_table(spark, sf001, "documents"), read_table(spark, sf001, "benchmark")
     plain = lambda text: " ".join((text or "").split())

@@ -1,9 +1,10 @@
-"""Remove passages of three or more lines that an earlier document, or an earlier part of the
-same one, already holds.
+"""Remove passages that an earlier document, or an earlier line of the same one, already holds.
 
-Every three consecutive lines form a window, known by two hashes. Of each window that occurs more
-than once in the corpus the first occurrence (by ``doc_id``, then position) is kept; the lines
-that later occurrences cover are merged and removed. Each removed line survives where its window
+Short lines are units; long lines are cut into units at sentence ends, long sentences after some
+words. Every three consecutive units form a window, known by two hashes; blank lines between them
+do not count. Two short lines around a blank one form a window as well. Of each window that occurs
+more than once in the corpus the first occurrence (by ``doc_id``, then position) is kept; the units
+that later occurrences cover are merged and removed. Each removed unit survives where its window
 first occurred.
 """
 
@@ -18,33 +19,62 @@ from lakeaudit.llm.common import read_table, stored
 WINDOW = 3
 
 
+#: Characters up to which a line stays whole.
+LONG = 100
+#: A sentence, or 80 characters and the rest of the word.
+PIECE = r"(?s).{1,79}?(?:[.!?]+\s+|[。！？]+)|.{80}\S{0,40}\s*|.+"
+
+
+def _units(text: Column) -> Column:
+    """``(line, whole, piece)`` of each unit: its line's number, whether it is all of it, and its text."""
+
+    def cut(line: Column, i: Column) -> Column:
+        whole = F.length(line) <= LONG
+        pieces = F.when(whole, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(PIECE), F.lit(0)))
+        return F.transform(pieces, lambda x: F.struct(i.alias("line"), whole.alias("whole"), x.alias("piece")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), cut))
+
+
 def _windows(text: Column) -> Column:
-    """``(line, high, low)`` of each window: its first line's number and two hashes.
+    """``(line, start, stop, high, low)`` of each window: its line, first and last unit and two hashes."""
+
+    def bare(unit: Column, i: Column) -> Column:
+        plain = F.trim(F.translate(unit["piece"], "\r\t", "  "))
+        return F.struct(i.alias("at"), unit["line"].alias("line"), unit["whole"].alias("whole"), plain.alias("text"))
+
+    def window(units: Column, i: Column) -> Column:
+        own = [F.get(units, i + k) for k in range(WINDOW)]
+        texts = [x["text"] for x in own]
+        return F.struct(
+            own[0]["line"].alias("line"), own[0]["at"].alias("start"), own[-1]["at"].alias("stop"),
+            F.xxhash64(*texts).alias("high"), F.hash(*texts).alias("low"),
+        )
 
-    Windows with fewer than two lines that hold anything but blanks are left out.
-    """
-    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(F.translate(x, "\r\t", "  ")))
+    def starts(units: Column) -> Column:
+        last = F.size(units) - WINDOW
+        return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
-    def of(lines: Column) -> Column:
-        def window(i: Column) -> Column:
-            own = [F.get(lines, i + k) for k in range(WINDOW)]
-            filled = sum((F.when(x != "", 1).otherwise(0) for x in own), F.lit(0))
-            return F.when(
-                filled >= 2,
-                F.struct(i.alias("line"), F.xxhash64(*own).alias("high"), F.hash(*own).alias("low")),
-            )
+    def of(units: Column) -> Column:
+        def around_blank(i: Column) -> Column:
+            own = [F.get(units, i + k) for k in range(WINDOW)]
+            blanks = sum((F.when(x["text"] == "", 1).otherwise(0) for x in own), F.lit(0))
+            return (blanks == 1) & own[0]["whole"] & own[1]["whole"] & own[2]["whole"]
 
-        starts = F.sequence(F.lit(0), F.size(lines) - WINDOW)
-        return F.when(F.size(lines) >= WINDOW, F.filter(F.transform(starts, window), lambda w: w.isNotNull()))
+        filled = F.filter(units, lambda x: x["text"] != "")
+        return F.concat(
+            let(filled, lambda found: F.transform(starts(found), lambda i: window(found, i))),
+            F.transform(F.filter(starts(units), around_blank), lambda i: window(units, i)),
+        )
 
-    return let(lines, of)
+    return let(F.transform(_units(text), bare), of)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with the text that is left, and ``lines_removed``.
 
-    Texts with fewer than three lines, empty and NULL texts stay as they are. A text whose every
-    line is removed becomes empty. Rows equal in ``doc_id`` and text count as one document and
+    ``lines_removed`` counts lines that are gone in whole or in part. Texts of fewer than three units,
+    empty and NULL texts stay as they are. A text whose every line is removed becomes empty. Rows equal in ``doc_id`` and text count as one document and
     are treated alike; rows with a NULL ``doc_id`` come first in the order. A column named
     ``lines_removed`` is replaced.
     """
@@ -58,7 +88,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         ),
         "line-windows",
     )
-    place = F.struct("doc_id", "text_key", "line")
+    place = F.struct("doc_id", "text_key", "line", "start")
     repeated = stored(
         windows.groupBy("high", "low")
         .agg(F.count("*").alias("n"), F.min(place).alias("first"))
@@ -68,18 +98,29 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     covered = (
         windows.join(repeated, ["high", "low"])
-        .filter(~place.eqNullSafe(F.col("first")))
+        .filter(~F.struct("doc_id", "text_key", "line").eqNullSafe(F.struct("first.doc_id", "first.text_key", "first.line")))
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("line").alias("later"))
+        .agg(F.collect_set(F.struct("start", "stop")).alias("later"))
         .withColumnsRenamed({"doc_id": "covered_id", "text_key": "covered_key"})
     )
-    gone = F.flatten(F.transform("later", lambda i: F.array(*[i + k for k in range(WINDOW)])))
-    left = let(
-        F.split("text", "\n"),
-        lambda lines: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)
-        ),
-    )
+
+    def rest(units: Column) -> Column:
+        """The text that is left, and the number of lines that lost something."""
+        gone = F.array_distinct(F.flatten(F.transform("later", lambda w: F.sequence(w["start"], w["stop"]))))
+
+        def joined(left: Column) -> Column:
+            def piece(x: Column, i: Column) -> Column:
+                new_line = (i > 0) & (F.get(left, i - 1)["line"] != x["line"])
+                return F.when(new_line, F.concat(F.lit("\n"), x["piece"])).otherwise(x["piece"])
+
+            return F.array_join(F.transform(left, piece), "")
+
+        kept = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), gone)
+        return F.struct(
+            let(F.transform(kept, lambda i: F.get(units, i)), joined).alias("text"),
+            F.size(F.array_distinct(F.transform(gone, lambda i: F.get(units, i)["line"]))).alias("lines"),
+        )
+
     named = {c: F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(others)}
     return (
         rows.join(
@@ -90,8 +131,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             "others",
-            F.when(F.col("later").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-            F.coalesce(F.size(F.array_distinct(gone)), F.lit(0)).alias("lines_removed"),
+            "text",
+            F.when(F.col("later").isNotNull(), let(_units(F.col("text")), rest)).alias("rest"),
+        )
+        .select(
+            "doc_id",
+            "others",
+            F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.col("rest.text")).alias("text"),
+            F.coalesce("rest.lines", F.lit(0)).alias("lines_removed"),
         )
         .select(*(named.get(c, c) for c in docs.columns if c != "lines_removed"), "lines_removed")
     )

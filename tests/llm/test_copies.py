@@ -73,24 +73,54 @@ def test_near_duplicates_of_odd_rows(clashing_docs, no_docs):
     assert group_near_duplicates(no_docs).isEmpty()
 
 
+def line_units(text: str) -> list[tuple[int, bool, str]]:
+    """Line number, whether it is the whole line, and text of each unit."""
+    piece = r"(?s).{1,79}?(?:[.!?]+[ \t\n\x0b\f\r]+|[。！？]+)|.{80}[^ \t\n\x0b\f\r]{0,40}[ \t\n\x0b\f\r]*|.+"
+    return [
+        (i, len(line) <= 100, x)
+        for i, line in enumerate(text.split("\n"))
+        for x in ([line] if len(line) <= 100 else re.findall(piece, line))
+    ]
+
+
 def without_repeats(rows: list[tuple]) -> dict[int, tuple[str, int]]:
-    """Text that is left and lines removed, reading all lines in order."""
-    seen, out = set(), {}
+    """Text that is left and lines that lost something, reading all units in order."""
+    seen, out = {}, {}
     for doc_id, text in sorted(rows):
-        lines = text.split("\n")
-        bare = [re.sub("[\r\t]", " ", line).strip(" ") for line in lines]
+        units = line_units(text)
+        bare = [re.sub("[\r\t]", " ", x).strip(" ") for _, _, x in units]
+        filled = [i for i, x in enumerate(bare) if x]
+        windows = list(zip(filled, filled[1:], filled[2:]))
+        for i in range(len(units) - 2):
+            if all(w for _, w, _ in units[i : i + 3]) and bare[i : i + 3].count("") == 1:
+                windows.append((i, i + 1, i + 2))
         gone = set()
-        for i in range(len(lines) - 2):
-            window = tuple(bare[i : i + 3])
-            if sum(map(bool, window)) < 2:
-                continue
-            if window in seen:
-                gone |= {i, i + 1, i + 2}
-            seen.add(window)
-        out[doc_id] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
+        for window in sorted(windows):
+            place = (doc_id, units[window[0]][0])
+            if seen.setdefault(tuple(bare[i] for i in window), place) != place:
+                gone |= set(range(window[0], window[-1] + 1))
+        left: dict[int, str] = {}
+        for i, (line, _, x) in enumerate(units):
+            if i not in gone:
+                left[line] = left.get(line, "") + x
+        out[doc_id] = ("\n".join(left.values()), len({units[i][0] for i in gone}))
     return out
 
 
+def test_passages_in_one_or_two_lines_are_found(spark):
+    sentences = [f"Sentence {i} of this passage says something that no other text has said before." for i in range(5)]
+    unbroken = " ".join(f"word{i}" for i in range(60))
+    rows = [
+        (1, f"one\n{' '.join(sentences)}\n\n{unbroken}\nfirst end"),
+        (2, f"two\n\n{' '.join(sentences)}\n\nsecond end"),
+        (3, f"three\n{unbroken}\nthird end"),
+        (4, "a\n\nb\n\nc\n4"),
+        (5, "5\na\nb\n\n\nc"),
+    ]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: rows[0][1], 2: "two\n\n\nsecond end", 3: "three\nthird end", 4: rows[3][1], 5: "5"}
+
+
 def test_repeated_lines_equal_a_reading_in_order(spark, sf0001):
     passage = "first line of it\nsecond line\n\nfourth line"
     rows = [

@@ -5,6 +5,10 @@ the page: source, language, size and layout. Both start from the labelled docume
 sample. In each round either one labels the unlabelled documents that it is surest of, for the
 other to learn from. Labelled documents that neither has learned from then fix how much each view
 counts, which calibrates the joint score that all documents get.
+
+Toxicity is a target of its own, whatever the page looks like: a document fails if it holds two words
+that labelled toxic documents use and others hardly do. Counting them also serves languages with few
+labels, where gradient steps leave rare words out.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ THRESHOLD = 0.5
 #: Standard errors between good and bad documents from which on a word or a way of writing counts.
 TELLING = 4.0
 
+#: Toxic documents that must hold a word, and how many times their share must be that of others.
+TOXIC_DOCS, TOXIC_RATIO = 3, 20.0
+
 #: Slots for words; the slots after them are for ways of writing.
 WORDS, STYLES, STEPS = 1 << 18, 8, 12
 _DELETE = {
@@ -72,14 +79,18 @@ def page_slots(lang: str | None, source: str | None, text: str) -> list[int]:
 
 
 class WordWeights(dict):
-    """Weights by word, looked up by hash when a word is new."""
+    """Weights by word, looked up by hash when a word is new.
+
+    The weights for quality and for toxicity are the two parts of a complex number: one look-up and
+    one sum serve both.
+    """
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
         self.weights = weights
 
-    def __missing__(self, word: bytes) -> float:
-        weight = float(self.weights[word_slot(word)])
+    def __missing__(self, word: bytes) -> complex:
+        weight = complex(self.weights[word_slot(word)])
         if len(self) < 500_000:
             self[word] = weight
         return weight
@@ -159,14 +170,37 @@ def co_train(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) ->
     return models, joint
 
 
-def sample_slots(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tuple[list, np.ndarray]:
-    """Both views of up to ``size`` labelled and ``size`` other documents, chosen by a hash of the id."""
-    good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
-    labelled = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
+def toxic_words(slots: np.ndarray, cuts: np.ndarray, clean: np.ndarray) -> Linear:
+    """A model whose margin turns negative with the second word that tells toxic documents.
+
+    ``clean`` holds 1, 0 for toxic, or NaN where a document has no label.
+    """
+    goal = np.repeat(clean, np.diff(cuts))
+    model = Linear()
+    toxic, other = (np.bincount(slots[goal == k], minlength=len(model.weights)) for k in (0, 1))
+    share = (toxic + 0.1) / ((clean == 0).sum() + 1), (other + 0.1) / ((clean == 1).sum() + 1)
+    telling = (toxic >= TOXIC_DOCS) & (share[0] > TOXIC_RATIO * share[1])
+    telling[WORDS:] = False
+    model.weights[telling], model.bias = -4.0, 6.0
+    return model
+
+
+def sample_slots(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tuple[list, list[np.ndarray]]:
+    """Both views, and the labels for quality and for not being toxic, of up to ``size`` labelled
+    and ``size`` other documents, chosen by a hash of the id."""
+    labelled = (
+        labels.filter("doc_id is not null and (quality is not null or toxic is not null)")
+        .groupBy("doc_id")
+        .agg(
+            F.min((F.col("quality") == 1).cast("double")).alias("good"),
+            F.min((F.col("toxic") == 0).cast("double")).alias("clean"),
+        )
+    )
     order = F.xxhash64("doc_id")
     ids = docs.select("doc_id").filter("doc_id is not null")
     known = labelled.join(ids, "doc_id", "left_semi").orderBy(order).limit(size)
-    other = ids.join(labelled, "doc_id", "left_anti").orderBy(order).limit(size).withColumn("good", F.lit(None).cast("double"))
+    other = ids.join(labelled, "doc_id", "left_anti").orderBy(order).limit(size)
+    other = other.withColumns({c: F.lit(None).cast("double") for c in ("good", "clean")})
     chosen = known.unionByName(other)  # 2 * size rows at most
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,14 +212,15 @@ def sample_slots(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tupl
                     pa.array([text_slots(r["text"] or "") for r in rows], pa.list_(pa.int32())),
                     pa.array([page_slots(r["lang"], r["source"], r["text"] or "") for r in rows], pa.list_(pa.int32())),
                     batch.column("good"),
+                    batch.column("clean"),
                 ],
-                ["doc_id", "words", "page", "good"],
+                ["doc_id", "words", "page", "good", "clean"],
             )
 
     table = (
         docs.select("doc_id", "text", "lang", "source")
         .join(F.broadcast(chosen), "doc_id")
-        .mapInArrow(measure, "doc_id long, words array<int>, page array<int>, good double")
+        .mapInArrow(measure, "doc_id long, words array<int>, page array<int>, good double, clean double")
         .toArrow()
         .sort_by("doc_id")
     )
@@ -193,41 +228,48 @@ def sample_slots(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tupl
     for name in ("words", "page"):
         column = table.column(name).combine_chunks()
         views.append((column.flatten().to_numpy(), np.append(0, np.cumsum(column.value_lengths().to_numpy()))))
-    return views, table.column("good").to_numpy(zero_copy_only=False).astype(float)
+    return views, [table.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ("good", "clean")]
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, score, text_score, page_score, kept`` for every row of ``docs``.
 
-    ``score`` is the chance that a document is good, which means of good quality and not toxic.
-    NULL and empty texts are scored as texts without words. Labels without an id or a quality are
-    left out, contradicting ones count as bad. Without five labels of each kind nothing can be
-    learned: scores are NULL and all documents are kept. Repeated rows are scored alike; further
+    ``score`` is the lower of two chances: that a document is of good quality, and that it is not
+    toxic. NULL and empty texts are scored as texts without words. Labels without an id are left
+    out, contradicting ones count as bad. A target without five labels of each kind cannot be learned
+    and fails no document; without both targets scores are NULL. Repeated rows are scored alike; further
     columns are ignored.
     """
     views, goals = sample_slots(docs, labels)
     rows = docs.select(F.col("doc_id").cast("long"), "text", "lang", "source")
-    if min((goals == 1).sum(), (goals == 0).sum()) < 5:
+    learnable = [min((goal == 1).sum(), (goal == 0).sum()) >= 5 for goal in goals]
+    if not any(learnable):
         empty = [F.lit(None).cast("double").alias(c) for c in ("score", "text_score", "page_score")]
         return rows.select("doc_id", *empty, F.lit(True).alias("kept"))
-    (words, page), joint = co_train(views, goals)
-    word_weights = docs.sparkSession.sparkContext.broadcast(words.weights.astype(np.float32))
+    passing = Linear()
+    passing.bias = 30.0
+    (words, page), joint = co_train(views, goals[0]) if learnable[0] else ([passing, passing], np.array([0.0, 0.5, 0.5]))
+    clean = toxic_words(*views[0], goals[1]) if learnable[1] else passing
+    bias = complex(words.bias, clean.bias)
+    word_weights = docs.sparkSession.sparkContext.broadcast((words.weights + 1j * clean.weights).astype(np.complex64))
     page_weights = docs.sparkSession.sparkContext.broadcast(page.weights.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, of_page = word_weights.value, page_weights.value
         known = WordWeights(weights)
         for batch in slices(batches):
-            margins = np.empty((2, batch.num_rows))
+            margins, unharmful = np.empty((2, batch.num_rows)), np.empty(batch.num_rows)
             for i, row in enumerate(batch.to_pylist()):
                 text = row["text"] or ""
                 raw = text.encode()
                 found = raw.split()
                 distinct = distinct_words(raw)
                 style = weights[style_slots(raw, found, len(distinct))].sum()
-                margins[0, i] = sum(map(known.__getitem__, distinct)) + style + words.bias
+                both = sum(map(known.__getitem__, distinct)) + style + bias
+                margins[0, i], unharmful[i] = both.real, both.imag
                 margins[1, i] = of_page[page_slots(row["lang"], row["source"], text)].sum() + page.bias
             chances = chance(np.array([joint[0] + joint[1:] @ margins, *margins]))
+            chances[:2] = np.minimum(chances[:2], chance(unharmful))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, chances), pa.array(chances[0] >= THRESHOLD)],
                 ["doc_id", "score", "text_score", "page_score", "kept"],

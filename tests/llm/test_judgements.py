@@ -139,6 +139,20 @@ def test_classifier_on_labels_held_out(spark, data_root):
     assert len(right) == 2 and all(share >= 0.9 for _, share in right)
 
 
+def test_toxic_documents_are_rejected_in_each_language(spark, data_root):
+    docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    unseen = labels.filter("quality = 1 and toxic is not null and doc_id % 4 = 0")
+    verdicts = classify(docs, labels.filter("doc_id % 4 != 0")).select("doc_id", "kept").join(unseen, "doc_id")
+    found = verdicts.join(docs.select("doc_id", "lang"), "doc_id").groupBy("toxic", "lang").agg(
+        F.count("*").alias("n"), F.sum((~F.col("kept")).cast("int")).alias("rejected")
+    ).collect()
+    share = lambda rows: sum(r["rejected"] for r in rows) / sum(r["n"] for r in rows)
+    toxic = [r for r in found if r["toxic"] == 1]
+    assert share(toxic) >= 0.92, found
+    assert all(share([r]) >= 0.6 for r in toxic), found
+    assert share([r for r in found if r["toxic"] == 0]) <= 0.03, found
+
+
 def test_classifier_on_odd_rows(spark, clashing_docs, no_docs):
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0), (None, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int")
     assert all(r["kept"] and r["score"] is None for r in classify(clashing_docs, labels).collect())

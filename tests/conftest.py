@@ -1,11 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB connection."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -49,16 +48,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return f"{data_root}/odd"
-
-
-def duck(folder: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with each named table of ``folder`` registered as a view."""
-    con = duckdb.connect()
-    for t in tables:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def bag(rows) -> list[tuple]:
-    """Rows as an order-insensitive, comparable list."""
-    return sorted((tuple(r) for r in rows), key=repr)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag, duck
+from table_rows import bag, duck
 from lakeaudit.operators import cdc
 from lakeaudit.operators import silver as sv
 from lakeaudit.plans import cdc_reports, silver_jobs

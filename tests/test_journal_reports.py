@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import bag, duck
+from table_rows import bag, duck
 from pyspark.sql import functions as F
 
 from lakeaudit.operators import quality as q

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import bag
+from table_rows import bag
 from lakeaudit.operators import lineage as L
 from lakeaudit.sources.lake import Lake
 from lakeaudit.sources.sql_corpus import scripts_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag, duck
+from table_rows import bag, duck
 from lakeaudit.functions.names import snake_case, snake_case_col, snake_case_columns
 from lakeaudit.operators import profile
 from lakeaudit.plans import cdc_reports

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag, duck
+from table_rows import bag, duck
 from lakeaudit.operators import quality as q
 from lakeaudit.plans import quality_reports as r
 from lakeaudit.sources.lake import Lake

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import bag
+from table_rows import bag
 from lakeaudit.operators import cdc
 from lakeaudit.operators import quality as q
 from lakeaudit.sources.lake import Lake

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from table_rows import bag
 from lakeaudit.operators import lineage as L
 from lakeaudit.operators import quality as q
 from lakeaudit.operators import silver as sv

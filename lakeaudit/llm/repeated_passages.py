@@ -31,6 +31,8 @@ from lakeaudit.llm.common import read_table, slices, stored
 DEPTH, PREFIX = 50, 16
 #: Words that a group may hold; groups with more get longer prefixes.
 GROUP_WORDS = 1_000_000
+#: Tasks among which the copies of one text are dealt.
+SPREAD = 64
 #: Bytes of text for which suffixes are sorted at a time, unless a single group holds more.
 SORTED_BYTES = 8_000_000
 
@@ -204,9 +206,12 @@ def find_repeated_runs(docs: DataFrame) -> DataFrame:
         ),
         "different-texts",
     )
-    copied = originals.filter("doc_id < last").select("digest", F.col("doc_id").alias("smallest"))
+    copied = originals.filter("doc_id < last").select(
+        "digest", F.col("doc_id").alias("smallest"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share")
+    )
     copies = (
-        outline.join(copied, "digest")
+        outline.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+        .join(copied, ["digest", "share"])
         .filter("doc_id > smallest")
         .select("doc_id", "text_key", F.lit(0).alias("start"), F.col("n_words").alias("stop"))
     )

@@ -8,18 +8,15 @@ readers see either the old or the new files, never a mix.
 
 from __future__ import annotations
 
-import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeaudit.functions.text import quoted
 
-#: Table property that lists the folders a table has used.
-FOLDERS = "lakeaudit.folders"
-
 
 def quote_name(name: str) -> str:
     """Backquote every part of a possibly qualified table name."""
@@ -52,30 +49,64 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return location.rstrip("/") if location else None
 
 
-def used_folders(spark: SparkSession, name: str) -> list[str]:
-    """Folders that hold or held files of table ``name`` and of no other table: where it was first
-    registered, and the folder of the versions written since."""
-    properties = spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()
-    recorded = next((r["value"] for r in properties if r["key"] == FOLDERS), None)
-    location = table_location(spark, name)
-    return json.loads(recorded) if recorded else [location] if location else []
+def table_files(spark: SparkSession, name: str) -> list[str]:
+    """Data files that table ``name`` reads, as Spark lists them on the driver to plan a scan."""
+    spark.catalog.refreshTable(quote_name(name))
+    return spark.table(quote_name(name)).inputFiles()
+
+
+def record_left_files(spark: SparkSession, name: str, files: list[str], root: str | None = None) -> None:
+    """Note that table ``name`` has stopped using ``files`` now."""
+    if files:
+        left = spark.createDataFrame([(f,) for f in files], "path string")
+        left.withColumn("left_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_left_path(spark, name, root))
+
+
+def left_files(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """``path, left_at`` of the files that table ``name`` has stopped using, and when it last did."""
+    schema = "path string, left_at timestamp"
+    try:
+        found = spark.read.schema(schema).parquet(_left_path(spark, name, root))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return found.groupBy("path").agg(F.max("left_at").alias("left_at"))
+
+
+def _left_path(spark: SparkSession, name: str, root: str | None) -> str:
+    return f"{(root or table_root(spark)).rstrip('/')}/_left_files/{name}"
+
+
+def files_in_use(spark: SparkSession) -> DataFrame:
+    """``path`` of the files that any table or view of the catalog reads."""
+    used: set[str] = set()
+    for database in spark.catalog.listDatabases():
+        for table in spark.catalog.listTables(quote_name(database.name)):
+            name = f"{database.name}.{table.name}"
+            if table.isTemporary:
+                continue
+            if (table.tableType or "").upper() != "VIEW":
+                used.update(table_files(spark, name))
+                continue
+            try:  # views can read files without a table of their own
+                used.update(spark.table(quote_name(name)).inputFiles())
+            except AnalysisException:  # such a view reads nothing
+                continue
+    return spark.createDataFrame([(f,) for f in used], "path string")
 
 
-def point_table_at(spark: SparkSession, name: str, path: str) -> None:
+def point_table_at(spark: SparkSession, name: str, path: str, root: str | None = None) -> None:
     """Create ``name`` over the version folder ``path`` or switch its location there (one catalog
-    operation). The folders used so far are recorded with the table first."""
+    operation). The files that it no longer uses are recorded afterwards."""
     ensure_database(spark, name)
     q = quote_name(name)
-    exists = table_exists(spark, name)
-    versions = path.rpartition("/")[0]
-    folders = list(dict.fromkeys([*(used_folders(spark, name) if exists else []), versions]))
-    recorded = json.dumps(folders).replace("\\", "\\\\").replace("'", "\\'")
-    if exists:
-        spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('{FOLDERS}' = '{recorded}')")
+    if table_exists(spark, name):
+        before = table_files(spark, name)
         spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {q}")
+        record_left_files(spark, name, sorted({*before} - {*table_files(spark, name)}), root)
     else:
-        spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}' TBLPROPERTIES ('{FOLDERS}' = '{recorded}')")
+        spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame, check=None, root: str | None = None) -> str:
@@ -89,7 +120,7 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, check=None, roo
     written = spark.read.parquet(path)
     if check is not None:
         check(written)
-    point_table_at(spark, name, path)
+    point_table_at(spark, name, path, root)
     return path
 
 

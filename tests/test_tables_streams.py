@@ -59,11 +59,53 @@ def test_compaction_keeps_rows_and_leaves_few_files(spark, sf0001):
     assert len(files) <= 2
 
 
-def test_compaction_refuses_partitioned_tables(spark):
-    name = f"bronze.{unique_name('parted')}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS bronze")
-    spark.createDataFrame([(1, "a")], "id int, p string").write.partitionBy("p").saveAsTable(name)
-    with pytest.raises(table_jobs.CompactionRefused):
+def parted_table(spark) -> str:
+    """A table with three files in partition ``a'/b c``, two for rows without a value, and one in ``x``."""
+    name = f"{unique_name('parted')}.t"
+    tables.ensure_database(spark, name)
+    for values in (["a'/b c", None, "x"], ["a'/b c", None], ["a'/b c"]):
+        rows = spark.createDataFrame([(i, v) for v in values for i in range(5)], "id int, p string")
+        rows.coalesce(1).write.mode("append").partitionBy("p").saveAsTable(name)
+    return name
+
+
+def test_compaction_touches_partitions_with_small_files_only(spark):
+    name = parted_table(spark)
+    before, files = bag(spark.table(name).collect()), {*tables.table_files(spark, name)}
+    found = {r["partition"]: tuple(r)[1:] for r in table_jobs.compact_partitions(spark, name).collect()}
+    assert sorted(found.values()) == [(1, 1, 5, None), (2, 1, 10, None), (3, 1, 15, None)]
+    assert found["p=x"] == (1, 1, 5, None)
+    assert bag(spark.table(name).collect()) == before
+    after = {*tables.table_files(spark, name)}
+    assert len(after) == 3 and len(after & files) == 1
+    left = table_jobs.vacuum_report(spark, name, dt.datetime(2999, 1, 1))
+    assert {r["path"] for r in left.collect()} == files - after
+    assert table_jobs.compact_table(spark, name).count() == 30  # nothing left to do
+    assert {*tables.table_files(spark, name)} == after
+
+
+def test_large_files_beside_small_ones_stay_apart(spark, monkeypatch):
+    name = parted_table(spark)
+    spark.range(5000).selectExpr("cast(id as int) id", "'x' p").coalesce(1).write.mode("append").partitionBy("p").saveAsTable(name)
+    spark.createDataFrame([(1, "x")], "id int, p string").write.mode("append").partitionBy("p").saveAsTable(name)
+    monkeypatch.setattr(table_jobs, "SMALL_FILE_BYTES", 5000)
+    before = bag(spark.table(name).collect())
+    found = {r["partition"]: tuple(r)[1:] for r in table_jobs.compact_partitions(spark, name).collect()}
+    assert found["p=x"] == (3, 2, 5006, None) and bag(spark.table(name).collect()) == before
+
+
+def test_failed_partition_keeps_its_files(spark):
+    name = parted_table(spark)
+    files = tables.table_files(spark, name)
+    broken = next(f for f in files if "HIVE_DEFAULT" in f)
+    with open(broken.removeprefix("file://"), "wb") as file:  # made-up damage
+        file.write(b"no parquet")
+    found = {r["partition"]: r for r in table_jobs.compact_partitions(spark, name).collect()}
+    failed = found.pop("p=__HIVE_DEFAULT_PARTITION__")
+    assert failed["error"] and failed["files_after"] is None
+    assert all(r["error"] is None and r["files_after"] == 1 for r in found.values())
+    assert {f for f in files if "HIVE_DEFAULT" in f} <= {*tables.table_files(spark, name)}
+    with pytest.raises(RuntimeError, match="1 partitions"):
         table_jobs.compact_table(spark, name)
 
 
@@ -157,34 +199,43 @@ def test_lineage_stream_and_folder_scan(spark):
     assert bag(lineage.collect()) == bag([("a.sql", 1, "plain", "x", "x"), ("a.sql", 2, "plain", "y", "z"), ("b.sql", 1, "cast", "q", "r")])
 
 
-def test_maintain_databases_compacts_and_reports_old_versions(spark):
+def test_maintenance_carries_on_and_reports_replaced_files(spark, tmp_path):
     db = unique_name("upkeep")
     spark.sql(f"CREATE DATABASE {db}")
     rows = spark.range(0, 5000).selectExpr("id", "cast(id % 7 as string) as v")
     tables.replace_table(spark, f"{db}.facts", rows.repartition(20))
     tables.replace_table(spark, f"{db}.facts", rows.repartition(30))  # leaves an older version
     spark.sql(f"CREATE VIEW {db}.facts_view AS SELECT * FROM {db}.facts")
-    out = table_jobs.maintain_databases(spark, [db], as_of=dt.datetime(2999, 1, 1))
-    got = {(r["table_name"], r["step"]): (r["status"], r["files"]) for r in out.collect()}
-    assert set(got) == {("facts", "profile"), ("facts", "compact"), ("facts", "vacuum")}
-    assert all(status == "ok" for status, _ in got.values())
-    assert got[("facts", "profile")][1] >= 30
-    assert got[("facts", "compact")][1] <= 3  # data file plus write markers
-    assert got[("facts", "vacuum")][1] >= 50  # both replaced versions
+    (tmp_path / "broken").mkdir()
+    for part in ("a", "b"):
+        (tmp_path / "broken" / f"{part}.parquet").write_bytes(b"made-up damage")
+    spark.sql(f"CREATE TABLE {db}.broken (id int) USING parquet LOCATION '{tmp_path}/broken'")
+    out = table_jobs.maintain_databases(spark, [db], as_of=dt.datetime.now() + dt.timedelta(days=8))
+    got = {(r["table_name"], r["step"]): (r["status"], r["files"], r["row_count"]) for r in out.collect()}
+    assert got == {
+        ("facts", "compact"): ("ok", 30, 5000), ("facts", "vacuum"): ("ok", 50, None),
+        ("broken", "compact"): ("error", None, None), ("broken", "vacuum"): ("ok", 0, None),
+    }
     assert bag(spark.table(f"{db}.facts").collect()) == bag(rows.collect())
 
 
-def test_vacuum_reports_own_files_only(spark, tmp_path):
+def test_vacuum_counts_from_replacement_and_spares_files_in_use(spark, tmp_path):
     db = unique_name("vacuum")
     lake = f"file:{tmp_path}/lake"
-    for folder in ("v-archive", "orders"):
-        spark.range(100).repartition(4).write.parquet(f"{lake}/{folder}")
-        tables.register_external(spark, f"{db}.{folder.replace('-', '_')}", f"{lake}/{folder}")
-    late = dt.datetime(2999, 1, 1)
-    assert table_jobs.vacuum_report(spark, f"{db}.v_archive", late).isEmpty()
-    table_jobs.compact_table(spark, f"{db}.v_archive")
-    old = [r["path"] for r in table_jobs.vacuum_report(spark, f"{db}.v_archive", late).collect()]
-    assert sum(p.endswith(".parquet") for p in old) == 4 and all("/lake/v-archive/" in p for p in old)
+    spark.range(100).repartition(4).write.parquet(f"{lake}/v-archive")
+    for name in ("one", "two"):
+        tables.register_external(spark, f"{db}.{name}", f"{lake}/v-archive")
+    late, now = dt.datetime(2999, 1, 1), dt.datetime.now()
+    assert table_jobs.vacuum_report(spark, f"{db}.one", late).isEmpty()
+    table_jobs.compact_table(spark, f"{db}.one")
+    assert table_jobs.vacuum_report(spark, f"{db}.one", late).isEmpty()  # the other table reads them
+    spark.sql(f"CREATE VIEW {db}.direct AS SELECT * FROM parquet.`{lake}/v-archive`")
+    spark.sql(f"DROP TABLE {db}.two")
+    assert table_jobs.vacuum_report(spark, f"{db}.one", late).isEmpty()  # and so does a view
+    spark.sql(f"DROP VIEW {db}.direct")
+    old = [r["path"] for r in table_jobs.vacuum_report(spark, f"{db}.one", late).collect()]
+    assert len(old) == 4 and all("/lake/v-archive/" in p for p in old)
+    assert table_jobs.vacuum_report(spark, f"{db}.one", now + dt.timedelta(days=6)).isEmpty()
 
 
 def test_partitioned_folder_is_registered_whole(spark, tmp_path):

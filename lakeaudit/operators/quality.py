@@ -87,6 +87,16 @@ def quarantined_rows(df: DataFrame) -> DataFrame:
     return df.where(~is_clean())
 
 
+def rows_beyond(df: DataFrame, clean: DataFrame) -> DataFrame:
+    """Rows of ``df`` that a clean set supplied by the caller leaves out, as a bag difference.
+
+    Each distinct row is returned as often as ``df`` holds it beyond its copies in ``clean``; rows compare
+    in all columns, NULL equal to NULL. Columns are matched by name; flags are not read. Use
+    :func:`quarantined_rows` where the flag alone decides: it needs no shuffle.
+    """
+    return df.exceptAll(clean.select(*(quoted(c) for c in df.columns)))
+
+
 def any_null(columns: Sequence[str]) -> Column:
     cond = F.lit(False)
     for c in columns:

@@ -91,26 +91,30 @@ def _partition_clause(partition: str) -> str:
     return f"PARTITION ({', '.join(literals)})"
 
 
-def _compact_partition(spark: SparkSession, name: str, partition: str, root: str, target_bytes: int) -> tuple:
+def _file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """Bytes of each data file in ``folder``, asked from its file system without a job."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return [f.getLen() for f in found if f.isFile() and f.getPath().getName()[0] not in "._"]
+
+
+def _compact_partition(
+    spark: SparkSession, name: str, partition: str, stored: T.StructType, root: str, target_bytes: int
+) -> tuple:
     """Compact one partition; files before and after, its rows, and the files it no longer uses."""
     q, clause = tables.quote_name(name), _partition_clause(partition)
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {q} {clause}").collect()
     # The partition's details come before those of the table.
     location = next(r["data_type"] for r in detail if r["col_name"] == "Location")
-    stored = T.StructType(spark.table(q).schema.fields[: -len(partition.split("/"))])  # partition columns come last
     rows = spark.read.schema(stored).parquet(location)
-    small = F.col("length") < SMALL_FILE_BYTES
-    sizes = (
-        data_files(spark, location)
-        .agg(F.count("*").alias("n"), F.count_if(small).alias("small"), F.sum(F.when(small, F.col("length"))).alias("bytes"))
-        .first()
-    )
-    if sizes["small"] < 2:
-        return sizes["n"], sizes["n"], rows.count(), []
+    sizes = _file_sizes(spark, location)
+    small = [size for size in sizes if size < SMALL_FILE_BYTES]
+    if len(small) < 2:
+        return len(sizes), len(sizes), rows.count(), []
     folder = f"{root}/{partition}"
     expected = 0
     in_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
-    for part, files in ((in_small, math.ceil(sizes["bytes"] / target_bytes)), (~in_small, sizes["n"] - sizes["small"])):
+    for part, files in ((in_small, math.ceil(sum(small) / target_bytes)), (~in_small, len(sizes) - len(small))):
         if files:
             seen = Observation()
             rows.where(part).observe(seen, F.count(F.lit(1)).alias("n")).coalesce(files).write.mode("append").parquet(folder)
@@ -121,7 +125,7 @@ def _compact_partition(spark: SparkSession, name: str, partition: str, root: str
         raise RuntimeError(f"{got} rows were written, expected {expected}; the partition is unchanged")
     before = rows.inputFiles()
     spark.sql(f"ALTER TABLE {q} {clause} SET LOCATION '{folder}'")
-    return sizes["n"], len(written.inputFiles()), got, before
+    return len(sizes), len(written.inputFiles()), got, before
 
 
 def compact_partitions(
@@ -139,10 +143,12 @@ def compact_partitions(
     """
     q = tables.quote_name(name)
     root = tables.new_version_path(spark, name)
+    parts = {c.name for c in spark.catalog.listColumns(q) if c.isPartition}
+    stored = T.StructType([f for f in spark.table(q).schema.fields if f.name not in parts])
 
     def compact(partition: str) -> tuple:
         try:
-            return partition, *_compact_partition(spark, name, partition, root, target_bytes), None
+            return partition, *_compact_partition(spark, name, partition, stored, root, target_bytes), None
         except Exception as exc:  # reported as data, the other partitions are still compacted
             return partition, None, None, None, [], f"{type(exc).__name__}: {exc}"
 

@@ -83,6 +83,25 @@ class KeyRegistry:
         return [RegistryEntry(r[0], r[1], tuple(r[2] or ())) for r in sorted(rows, key=lambda r: r[0])]
 
 
+def source_name(
+    table_name: str, catalog: str = "spark_catalog", schema: str = "bronze", prefix: str = "", suffix: str = ""
+) -> str:
+    """Full catalog name of the source of a logical table: ``catalog.schema.<prefix><table_name><suffix>``."""
+    return f"{catalog}.{schema}.{prefix}{table_name}{suffix}"
+
+
+def catalog_source(spark: SparkSession, table_name: str, **naming: str) -> DataFrame:
+    """All rows of a logical table's source, found in the catalog by the rule of :func:`source_name`.
+
+    Raises :class:`TableNotFound` with the full name when there is no such table.
+    """
+    name = source_name(table_name, **naming)
+    quoted = ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    if not spark.catalog.tableExists(quoted):
+        raise TableNotFound(f"source table {name!r} of {table_name!r} does not exist")
+    return spark.table(quoted)
+
+
 def cdc_source(lake: Lake, registry: KeyRegistry, table_name: str) -> DataFrame:
     """Resolve a logical name through the registry and read all of its stored CDC table.
 

@@ -32,15 +32,20 @@ def expected_scores(rows: list[tuple]) -> list[tuple]:
     n, v = sum(words.values()), len(words)
     single = lambda w: (words[w] + 0.1) / (n + 0.1 * (v + 1))
 
-    def step(a: str | None, b: str) -> float:
-        if a is None or not words[a]:
-            return single(b)
-        share = language_model.PAIR_WEIGHT
-        return share * pairs[a, b] / words[a] + (1 - share) * single(b)
+    triples = Counter(p for _, t, held in texts if not held for p in zip(t, t[1:], t[2:]))
+    by_word, by_pair = language_model.SHORTER
+
+    def step(a: str | None, b: str | None, c: str) -> float:
+        """What follows ``a b``: by the automaton, from the longest state down to the root."""
+        if a is not None and pairs[a, b] >= language_model.SEEN:
+            return (triples[a, b, c] + by_pair * step(None, b, c)) / (pairs[a, b] + by_pair)
+        if b is not None and words[b]:
+            return (pairs[b, c] + by_word * single(c)) / (words[b] + by_word)
+        return single(c)
 
     return [
         (i, held, len(t), sum(words[w] > 0 for w in t), n,
-         sum(math.log10(single(w)) for w in t), sum(math.log10(step(a, b)) for a, b in zip([None, *t], t)))
+         sum(math.log10(single(w)) for w in t), sum(math.log10(step(*s)) for s in zip([None, None, *t], [None, *t], t)))
         for i, t, held in texts
     ]
 
@@ -59,7 +64,7 @@ def test_scores_equal_plain_counts(spark, sf0001, monkeypatch):
     same_scores(found, [(r["doc_id"], r["text"]) for r in docs.collect()])
 
 
-def test_word_pairs_help_on_texts_held_out(spark, sf001):
+def test_context_helps_on_texts_held_out(spark, sf001):
     own, base = (
         language_model.score_texts(read_table(spark, sf001, "documents"))
         .filter("held_out")

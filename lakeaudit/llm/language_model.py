@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,13 @@ def tokens(text: str) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes of ``values``, all first bytes before all second ones and so on, which packs well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """``values`` packed: all first bytes before all second ones and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+def _values(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:

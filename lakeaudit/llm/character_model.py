@@ -15,17 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeaudit.llm.common import slices
+from lakeaudit.llm.common import slices, stored
 
 ORDER, BITS = 4, 6
 #: Marks of a text; near copies miss all of them only by a rare chance.
 MARKS = 3
-#: Most groups of copies, the largest ones, that tasks know; others hold fewer rows than one in as many.
-GROUPS = 500_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE, DIGIT, STOP, OTHER, FOREIGN = 52, 53, 54, 55, 56
 
@@ -68,48 +65,32 @@ def copy_marks(codes: np.ndarray) -> list[int]:
     return marks
 
 
-@dataclass
-class Copies:
-    """Marks that several texts share, in ascending order, and how many texts do."""
-
-    marks: np.ndarray
-    counts: np.ndarray
-
-    def group(self, codes: np.ndarray) -> tuple[int, int]:
-        """The mark that a text shares with most others, and the number of texts that have it."""
-        own = copy_marks(codes)
-        if not len(self.marks):
-            return own[0], 1
-        at, known = _find(self.marks, np.array(own))
-        counts = np.where(known, self.counts[at], 1)
-        most = int(counts.argmax())
-        return own[most], int(counts[most])
+def find_copies(docs: DataFrame) -> DataFrame:
+    """``text_key, copies, n`` for each text that has copies or near copies: the mark that it shares with
+    most others, and how many texts have that mark. ``text_key`` is the text's hash.
 
-
-def find_copies(docs: DataFrame) -> Copies:
-    """The groups of copies and near copies among the texts."""
+    Equal texts are counted before their marks are, so a text found in many places is one row.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            marks = [copy_marks(grams(t.encode())) for t in batch.column("text").to_pylist() if t]
-            columns = np.array(marks, np.int64).reshape(-1, MARKS)
-            yield pa.RecordBatch.from_arrays([pa.array(columns.ravel())], ["mark"])
-
-    table = (
-        docs.select("text")
-        .mapInArrow(mark, "mark long")
-        .groupBy("mark")
-        .agg(F.count("*").alias("n"))
-        .filter("n > 1")
-        .orderBy(F.desc("n"), "mark")
-        .limit(GROUPS)
-        .toArrow()
-        .sort_by("mark")
+            marks = [copy_marks(grams(t.encode())) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(marks, pa.list_(pa.int64()))], ["text_key", "marks"])
+
+    texts = docs.filter("text != ''").select(F.xxhash64("text").alias("text_key"), "text")
+    marked = stored(
+        texts.mapInArrow(mark, "text_key long, marks array<long>")
+        .groupBy("text_key", "marks")
+        .agg(F.count("*").alias("times"))
+        .select("text_key", "times", F.posexplode("marks").alias("at", "copies")),
+        "text-marks",
     )
-    return Copies(*(table.column(c).to_numpy() for c in ("mark", "n")))
+    shared = marked.groupBy("copies").agg(F.sum("times").alias("n")).filter("n > 1")
+    most = F.max(F.struct("n", (-F.col("at")).alias("first"), "copies"))
+    return marked.join(shared, "copies").groupBy("text_key").agg(most.alias("most")).select("text_key", "most.copies", "most.n")
 
 
-def count_grams(docs: DataFrame, copies: Broadcast[Copies]) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(docs: DataFrame, copies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of all n-grams of ``text``, in ascending order of code.
 
     The texts of a group of copies count as one between them, rounded up.
@@ -117,17 +98,20 @@ def count_grams(docs: DataFrame, copies: Broadcast[Copies]) -> tuple[np.ndarray,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << (ORDER * BITS))
-        known = copies.value
         for batch in slices(batches):
-            for text in batch.column("text").to_pylist():
-                if text:
-                    own = grams(text.encode())
-                    np.add.at(total, own, 1 / known.group(own)[1])
+            for text, n in zip(batch.column("text").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                np.add.at(total, grams(text.encode()), 1 / (n or 1))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["code", "n"])
 
+    texts = docs.filter("text != ''").select("text", F.xxhash64("text").alias("text_key"))
     table = (
-        docs.select("text").mapInArrow(count, "code long, n double").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+        texts.join(copies, "text_key", "left")
+        .select("text", "n")
+        .mapInArrow(count, "code long, n double")
+        .groupBy("code")
+        .agg(F.sum("n").alias("n"))
+        .toArrow()
     )
     codes, counts = (table.column(c).to_numpy() for c in ("code", "n"))
     by_code = np.argsort(codes)

@@ -65,7 +65,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     own. Repeated rows and NULL ids are rows like others; further columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    copies = docs.sparkSession.sparkContext.broadcast(find_copies(rows))
+    copies = stored(find_copies(rows), "copies")
     codes, counts = count_grams(rows, copies)
     orders = kneser_ney(codes, counts) if len(codes) else []
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -74,21 +74,24 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             found = np.array([rule_counts(t) for t in texts], np.int64).reshape(-1, 5)
-            size, log, group = [], [], []
+            size, log = [], []
             for text in map(str.encode, texts):
-                own = grams(text)
                 size.append(len(text))
-                log.append(-float(score(orders, own).mean()) if text else None)
-                group.append(copies.value.group(own)[0])
+                log.append(-float(score(orders, grams(text)).mean()) if text else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), *map(pa.array, found.T.copy()),
-                 pa.array(size, pa.int64()), pa.array(log, pa.float64()), pa.array(group, pa.int64())],
-                ["doc_id", "lang", *names, "size", "log_perplexity", "copies"],
+                [*(batch.column(c) for c in ("doc_id", "lang", "text_key")), *map(pa.array, found.T.copy()),
+                 pa.array(size, pa.int64()), pa.array(log, pa.float64())],
+                ["doc_id", "lang", "text_key", *names, "size", "log_perplexity"],
             )
 
-    schema = f"doc_id long, lang string, {', '.join(f'{n} long' for n in names)}, size long, log_perplexity double, copies long"
-    measured = stored(rows.mapInArrow(measure, schema), "quality-counts")
-    once = measured.groupBy("lang", "copies").agg(F.avg("log_perplexity").alias("log_perplexity"))
+    schema = f"doc_id long, lang string, text_key long, {', '.join(f'{n} long' for n in names)}, size long, log_perplexity double"
+    measured = stored(rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(measure, schema), "quality-counts")
+    texts = measured.groupBy("lang", "text_key").agg(F.max("log_perplexity").alias("log_perplexity"))  # equal for equal texts
+    once = (
+        texts.join(copies, "text_key", "left")
+        .groupBy("lang", F.coalesce("copies", "text_key"))
+        .agg(F.avg("log_perplexity").alias("log_perplexity"))
+    )
     quartiles = once.groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
     width = F.greatest(F.lit(BAND) * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST)) * F.sqrt(1 + SHORT / F.col("size"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

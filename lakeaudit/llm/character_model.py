@@ -106,7 +106,7 @@ def count_grams(docs: DataFrame, copies: DataFrame) -> tuple[np.ndarray, np.ndar
 
     texts = docs.filter("text != ''").select("text", F.xxhash64("text").alias("text_key"))
     table = (
-        texts.join(copies, "text_key", "left")
+        texts.join(copies.hint("merge"), "text_key", "left")  # the same plan at every size
         .select("text", "n")
         .mapInArrow(count, "code long, n double")
         .groupBy("code")

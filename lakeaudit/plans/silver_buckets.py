@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeaudit.operators import silver as sv
 from lakeaudit.operators.quality import clean_rows
-from lakeaudit.session import saved, unique_name
+from lakeaudit.session import new_work_dir, unique_name
 from lakeaudit.sources import tables
 from lakeaudit.sources.lake import KeyRegistry, Lake
 
@@ -28,43 +28,81 @@ JOURNAL_CUTS = ("2026-10-15", "2026-12-01")
 
 
 def layout(spark: SparkSession, table: str) -> dict:
-    """``buckets`` (their number) and ``folders`` (by bucket, relative to the table's root)."""
+    """``buckets`` (their number), and ``folders`` (relative to the table's root) and ``bytes`` by bucket."""
     properties = spark.sql(f"SHOW TBLPROPERTIES {tables.quote_name(table)}").collect()
-    return json.loads(next(r["value"] for r in properties if r["key"] == LAYOUT))
+    recorded = next((r["value"] for r in properties if r["key"] == LAYOUT), None)
+    if recorded is None:
+        raise ValueError(f"{table} is not a table in buckets")
+    return json.loads(recorded)
+
+
+def _folder_bytes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Bytes in each folder or file of ``folder``, asked from its file system without a job."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = (f.getPath() for f in files.listStatus(path))
+    return {p.getName(): files.getContentSummary(p).getLength() for p in found}
 
 
 def merge_into_buckets(
-    spark: SparkSession, table: str, changes: DataFrame, spec: sv.SilverSpec, buckets: int = 64
+    spark: SparkSession,
+    table: str,
+    changes: DataFrame,
+    spec: sv.SilverSpec,
+    buckets: int = 64,
+    bucket_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Merge ``changes`` into silver ``table``, which is created on first use; return the table.
 
     The latest change of each key wins, so changes may come late, repeatedly and in any order.
-    ``buckets`` counts for a new table only; choose it so that a bucket holds about a gigabyte.
+    A new table has ``buckets`` buckets, or more if its first rows need them. Once buckets would hold more than
+    ``bucket_bytes`` on average, the merge deals the whole table to four times as many, so that a
+    bucket stays small enough for one task and each row is moved a few times at most as the table grows.
+    Replaced files are recorded for :func:`lakeaudit.plans.table_jobs.vacuum_report`.
     """
     root = f"{tables.table_root(spark)}/{table}"
     version = f"v-{uuid.uuid4().hex[:16]}"
-    known = layout(spark, table) if tables.table_exists(spark, table) else {"buckets": buckets, "folders": {}}
-    bucket = F.pmod(F.xxhash64(sv.KEY_DIGEST), F.lit(known["buckets"])).cast("int")
-    incoming = saved(sv.changes_to_silver(changes, spec).withColumn(BUCKET, bucket), "bucket-changes")
-    rows = incoming.drop(BUCKET)
-    folders = known["folders"]
-    if not folders:  # a file without rows, so that an empty table has its columns too
+    exists = tables.table_exists(spark, table)
+    known = layout(spark, table) if exists else {"buckets": buckets, "folders": {}, "bytes": {}}
+    folders, sizes = known["folders"], known["bytes"]
+    changes_dir = new_work_dir(spark, "bucket-changes")
+    latest = sv.changes_to_silver(changes, spec)
+    latest.write.parquet(changes_dir)
+    rows = spark.read.schema(latest.schema).parquet(changes_dir)
+    if not exists:  # a file without rows, so that an empty table has its columns too
         rows.limit(0).write.parquet(f"{root}/{version}/columns")
         folders["columns"] = f"{version}/columns"
-    touched = [str(r[0]) for r in incoming.select(BUCKET).distinct().collect()]  # bucket numbers
-    before = [f"{root}/{folders[b]}" for b in touched if b in folders]
-    both = incoming
+    total, number = sum(sizes.values()) + sum(_folder_bytes(spark, changes_dir).values()), known["buckets"]
+    while total > number * bucket_bytes:
+        number *= 4
+    bucket = F.pmod(F.xxhash64(sv.KEY_DIGEST), F.lit(number)).cast("int")
+    incoming = rows.withColumn(BUCKET, bucket)
+    if number == known["buckets"]:
+        replaced = [str(r[0]) for r in incoming.select(BUCKET).distinct().collect() if str(r[0]) in sizes]
+    else:
+        replaced = [*sizes]
+    before = [f"{root}/{folders.pop(b)}" for b in replaced]
+    for b in replaced:
+        del sizes[b]
+    both, left = incoming, []
     if before:
-        both = incoming.unionByName(spark.read.schema(rows.schema).parquet(*before).withColumn(BUCKET, bucket))
-    sv.newest_rows(both.repartition(BUCKET), BUCKET).write.partitionBy(BUCKET).parquet(f"{root}/{version}/rows")
-    folders |= {b: f"{version}/rows/{BUCKET}={b}" for b in touched}
-    recorded = json.dumps(known)
+        stored = spark.read.schema(rows.schema).parquet(*before)
+        left = stored.inputFiles()
+        both = incoming.unionByName(stored.withColumn(BUCKET, bucket))
+    written = f"{root}/{version}/rows"
+    sv.newest_rows(both.repartition(BUCKET), BUCKET).write.partitionBy(BUCKET).parquet(written)
+    for folder, size in _folder_bytes(spark, written).items():
+        if folder.startswith(f"{BUCKET}="):
+            b = folder.removeprefix(f"{BUCKET}=")
+            folders[b], sizes[b] = f"{version}/rows/{folder}", size
+    recorded = json.dumps(known | {"buckets": number})
     shown = ", ".join(tables.quote_name(c) for c in rows.columns if c not in sv.BOOKKEEPING)
     tables.ensure_database(spark, table)
     spark.sql(
         f"CREATE OR REPLACE VIEW {tables.quote_name(table)} TBLPROPERTIES ('{LAYOUT}' = '{recorded}') AS "
         f"SELECT {shown} FROM parquet.`{root}/{{{','.join(folders.values())}}}` WHERE NOT _deleted"
     )
+    tables.record_left_files(spark, table, left)
     return spark.table(tables.quote_name(table))
 
 

@@ -49,6 +49,20 @@ def test_merge_leaves_other_buckets_alone(spark):
     assert {r["year"]: r["name"] for r in rows.collect()} == {str(y): "b" if y == 1950 else "a" for y in range(1900, 2000)}
 
 
+def test_buckets_multiply_as_the_table_grows(spark):
+    table, spec = f"silver.{unique_name('growing')}", sv.SilverSpec(keys=("Year",))
+    numbers = []
+    for version, upto in enumerate((10, 400, 400, 0), 1):
+        batch = changes(spark, *((str(y), f"name {version}", "insert", version) for y in range(upto))) if upto else changes(spark, ("5", None, "delete", 9))
+        rows = silver_buckets.merge_into_buckets(spark, table, batch, spec, buckets=1, bucket_bytes=20_000)
+        numbers.append(silver_buckets.layout(spark, table)["buckets"])
+    assert numbers[0] == 1 < numbers[1] <= numbers[2] == numbers[3]
+    assert {r["year"]: r["name"] for r in rows.collect()} == {str(y): "name 3" for y in range(400) if y != 5}
+    with pytest.raises(ValueError, match="not a table in buckets"):
+        silver_jobs.merge_changes(spark, f"{table}_plain", batch, spec)
+        silver_buckets.merge_into_buckets(spark, f"{table}_plain", batch, spec)
+
+
 def test_keys_may_collide_between_batches(spark):
     """Two raw keys that become one typed key: the delete of one arrives a batch later."""
     spec = sv.SilverSpec(keys=("Year",), int_columns=("Year",))

@@ -176,7 +176,26 @@ def test_upsert_stream_out_of_order_equals_full_refresh(spark, odd_dir):
     _land(src.where(~late), f"{base}/in", 2)
     streams.upsert_stream(spark, f"{base}/in", src.schema, spec, table, f"{base}/ck", max_files_per_trigger=1)
     expected = sv.visible(sv.changes_to_silver(src, spec))
-    assert bag(sv.visible(spark.table(table)).collect()) == bag(expected.collect())
+    assert bag(spark.table(table).collect()) == bag(expected.collect())
+
+
+def test_upsert_stream_leaves_untouched_buckets_alone(spark, tmp_path):
+    spec, table = sv.SilverSpec(keys=("id",)), f"silver.{unique_name('us')}"
+
+    def land(ids: str, version: int) -> None:
+        rows = spark.sql(f"SELECT cast(id as string) AS id, {version}L AS v FROM {ids}").selectExpr(
+            "*", "'insert' AS _change_type", "v AS _commit_version", "timestamp_ntz'2026-01-01' AS _commit_timestamp"
+        )
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        streams.upsert_stream(spark, f"{tmp_path}/in", rows.schema, spec, table, f"{tmp_path}/ck")
+
+    land("range(1000)", 1)
+    before = {*tables.table_files(spark, table)}
+    land("range(7, 8)", 2)
+    gone = before - {*tables.table_files(spark, table)}
+    assert len(gone) == 1 and len(before) > 50
+    assert {r["id"]: r["v"] for r in spark.table(table).collect()} == {str(i): 2 if i == 7 else 1 for i in range(1000)}
+    assert {r["path"] for r in table_jobs.vacuum_report(spark, table, dt.datetime(2999, 1, 1)).collect()} == gone
 
 
 def test_lineage_stream_and_folder_scan(spark):

@@ -6,6 +6,9 @@ position to another. The edges are laid out by position and relaxed: each word s
 characters, and as long as an edge spans two neighbouring tokens of it, the best-scored such edge,
 the leftmost among equals, joins them. That is the order in which the model's merges apply, so the
 ids equal those of the ``sentencepiece`` library. Characters without a piece become byte tokens.
+
+Words are relaxed together, one edge of each in a turn. Long ones, such as encoded data or text without
+blanks, take their edges from a heap instead, so the time grows with their length and not with its square.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,8 @@ from lakeaudit.llm.piece_cache import Encoded, PieceCache, ragged
 BLANK = "▁"
 _RUNS = re.compile(f"{BLANK}+[^{BLANK}]*")
 _NONE = np.int64(1) << 62
+#: Characters from which a word is relaxed by itself.
+LONG = 100
 
 
 class Vocabulary:
@@ -82,6 +88,41 @@ class Vocabulary:
         table[starts, self.lengths[which]] = self.pieces[which]
         return table
 
+    def join_long(self, table: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the tokens of one word, whose characters are given, by a heap of edges."""
+        n, widest, none = len(start), table.shape[1] - 1, int(_NONE)
+        at = [*start.tolist(), int(end[-1])]
+        before, after = list(range(-1, n)), list(range(1, n + 2))
+        span = end[1:] - start[:-1]
+        edge = np.where(span <= widest, table[start[:-1], np.minimum(span, widest)], 0)
+        cost = [*np.where(edge > 0, (self.order[edge] << 32) | np.arange(n - 1), _NONE).tolist(), none]
+        heap = [c for c in cost if c < none]
+        heapify(heap)
+        while heap:
+            best = heappop(heap)
+            left = best & 0xFFFFFFFF
+            if cost[left] != best:  # one of its tokens has been joined with another
+                continue
+            right = after[left]
+            cost[right] = none
+            after[left] = after[right]
+            before[after[left]] = left
+            for token in (before[left], left):
+                if token < 0:
+                    continue
+                cost[token] = none
+                following = after[token]
+                if following < n and (span := at[after[following]] - at[token]) <= widest:
+                    if edge := table.item(at[token], span):
+                        cost[token] = (self.order.item(edge) << 32) | token
+                        heappush(heap, cost[token])
+        tokens, token = [], 0
+        while token < n:
+            tokens.append(token)
+            token = after[token]
+        starts = start[tokens]
+        return starts, np.append(starts[1:], end[-1])
+
     def encode(self, words: list[str]) -> Encoded:
         """Ids of each word, a blank before it."""
         text = np.frombuffer("".join(f"{BLANK}{w}\0" for w in words).encode(), np.uint8)
@@ -95,6 +136,14 @@ class Vocabulary:
         end = np.append(start[1:], len(text))[inside]
         start, word = start[inside], word[inside]
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        sizes = np.bincount(word, minlength=len(words))
+        for w in np.flatnonzero(sizes >= LONG):
+            own = slice(*np.searchsorted(word, [w, w + 1]))
+            starts, ends = self.join_long(table, start[own], end[own])
+            done.append((starts, ends, np.full(len(starts), w)))
+        if done:
+            short = sizes[word] < LONG
+            start, end, word = start[short], end[short], word[short]
         while len(start):
             span = np.append(end[1:], 0) - start
             joins = np.append(word[1:] == word[:-1], False) & (span <= widest)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -47,6 +48,28 @@ def test_piece_ids_of_odd_texts(text):
     assert vocabulary.decode(ids, counts) == [text.encode()]
 
 
+@pytest.mark.parametrize(
+    "unit", ["a", "ab", "word", "Donaudampfschifffahrt", "漢字仮名交じり文", "0123456789", "é🙂", "=", "QmFzZTY0IGlzIG5vdCBhIHdvcmQ"]
+)
+def test_piece_ids_of_long_unbroken_texts(unit, pieces):
+    vocabulary, _ = sentence_pieces.piece_encoder(sentence_pieces.model_path())
+    rng = np.random.default_rng(len(unit))
+    shuffled = "".join(rng.choice([*unit, *"aeinrst"], 5_000))
+    for text in (unit * (5_000 // len(unit)), shuffled):
+        ids, counts = vocabulary.encode([text, "and", text[:600]])
+        expected = [pieces.encode(t) for t in (text, "and", text[:600])]
+        assert ids.tolist() == [i for x in expected for i in x] and counts.tolist() == [*map(len, expected)]
+
+
+def test_time_grows_with_the_length_of_a_word(pieces):
+    vocabulary, _ = sentence_pieces.piece_encoder(sentence_pieces.model_path())
+    text = "".join(np.random.default_rng(7).choice([*"abcdefghijklmnopqrstuvwxyz"], 1_000_000))
+    began = time.process_time()
+    ids, _ = vocabulary.encode([text])
+    assert time.process_time() - began < 60  # merging one pair at a time over the whole word takes hours
+    assert ids.tolist() == pieces.encode(text)
+
+
 def test_pieces_of_odd_rows(odd_docs, clashing_docs, no_docs):
     path = sentence_pieces.model_path()
     rows = sentence_pieces.encode_and_decode(odd_docs, path).collect()

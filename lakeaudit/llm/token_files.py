@@ -1,10 +1,13 @@
 """Write a corpus as token ids, and read it back.
 
 Ids are ranked by how often the corpus uses them, so that the commonest 256 take one byte. A rank
-takes one to four bytes; the lengths lie apart, as four two-bit codes in each control byte. The
-files are Parquet; each row is a block of consecutive documents with the columns ``part, block,
-doc_ids, counts, control, data``. Documents are in ascending order of ``doc_id`` over ``part`` and
-``block``. Reading looks the lengths up in a table of 256 control bytes.
+takes one to four bytes; the lengths lie apart, as four two-bit codes in each control byte. Reading
+looks the lengths up in a table of 256 control bytes.
+
+A folder of token files holds two Parquet tables. Each row of ``blocks`` is a block of consecutive
+documents with the columns ``part, block, doc_ids, counts, control, data``; documents are in ascending
+order of ``doc_id`` over ``part`` and ``block``. ``vocabulary`` tells which ``id`` each ``rank`` stands for, so
+any later session can read the folder.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeaudit.llm.common import read_table, slices, stored
+from lakeaudit.session import new_work_dir
 
 #: Id that ends each document.
 END = 0
@@ -189,8 +193,8 @@ def id_ranks(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     return ranks
 
 
-def write_token_files(encoded: DataFrame, ranks: np.ndarray, label: str = "token-files") -> DataFrame:
-    """Write ``encoded`` in the file format to a new shared folder; return the files as a table."""
+def write_token_files(encoded: DataFrame, ranks: np.ndarray, folder: str) -> None:
+    """Write ``encoded`` in the file format to ``folder``, which must be new."""
     kind = _id_type(len(ranks))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +210,18 @@ def write_token_files(encoded: DataFrame, ranks: np.ndarray, label: str = "token
 
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = "part int, block int, doc_ids array<long>, counts array<long>, control binary, data binary"
-    return stored(ordered.mapInArrow(write, schema), label)
+    ordered.mapInArrow(write, schema).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    by_rank = pa.table({"rank": np.arange(len(ranks)), "id": np.argsort(ranks)})
+    encoded.sparkSession.createDataFrame(by_rank).coalesce(1).write.parquet(f"{folder}/vocabulary")
 
 
-def read_token_files(files: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Decode token files: ``doc_id, start, n_tokens, ids_crc32`` for each document."""
-    ids_of = np.argsort(ranks).astype("<u4")
+def _read(spark: SparkSession, folder: str, name: str, kind: str, values: Callable[[np.ndarray, np.ndarray], pa.Array]) -> DataFrame:
+    """``doc_id, start, n_tokens`` of each document in token files, and what ``values`` makes of the ids of a
+    block and of the places where its documents end."""
+    known = spark.read.parquet(f"{folder}/vocabulary").toArrow()  # one row for each id of the vocabulary
+    ids_of = np.zeros(len(known), "<u4")
+    ids_of[known["rank"].to_numpy()] = known["id"].to_numpy()
+    files = spark.read.parquet(f"{folder}/blocks")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
@@ -219,15 +229,10 @@ def read_token_files(files: DataFrame, ranks: np.ndarray) -> DataFrame:
             counts = np.array(row["counts"], np.int64)
             ids = ids_of[unpack(row["control"], row["data"], int(counts.sum()))]
             ends = np.cumsum(counts)
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends - counts, ends, strict=True)]
+            starts = pa.array(row["start"] + ends - counts)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(row["start"] + ends - counts),
-                    pa.array(counts),
-                    pa.array(sums, pa.int64()),
-                ],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
+                [pa.array(row["doc_ids"], pa.int64()), starts, pa.array(counts), values(ids, ends)],
+                ["doc_id", "start", "n_tokens", name],
             )
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -240,24 +245,42 @@ def read_token_files(files: DataFrame, ranks: np.ndarray) -> DataFrame:
         .join(parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("ahead")), "part")
         .select("part", "block", (F.col("ahead") + F.col("inside")).alias("start"))
     )
-    return files.join(starts, ["part", "block"]).mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long"
-    )
+    return files.join(starts, ["part", "block"]).mapInArrow(read, f"doc_id long, start long, n_tokens long, {name} {kind}")
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids`` of each document in the token files of ``folder``; ``start`` counts the ids
+    of all documents before it."""
+
+    def lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+    return _read(spark, folder, "ids", "array<int>", lists)
 
 
-def write_and_read(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode ``docs``, write the token files and return what they hold.
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`read_token_files`, with ``ids_crc32`` in place of the ids: the checksum of them as four
+    little-endian bytes each."""
+
+    def sums(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(np.append(0, ends), ends)], pa.int64())
+
+    return _read(spark, folder, "ids_crc32", "long", sums)
+
+
+def write_documents(docs: DataFrame, tokenizer: str, folder: str) -> None:
+    """Encode ``docs`` and write their token files to ``folder``, which must be new.
 
     A NULL or empty text gives the end id alone. Rows with a NULL ``doc_id`` come first, repeated
     rows each have a place of their own, an empty table gives no rows; other columns are ignored.
     """
     encoded = stored(encode_documents(docs, tokenizer), "token-ids")
     ranks = id_ranks(encoded, Tokenizer.from_file(tokenizer).get_vocab_size())
-    return read_token_files(write_token_files(encoded, ranks), ranks)
+    write_token_files(encoded, ranks, folder)
 
 
 def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token ids of the byte-level vocabulary in ``TOKENIZER_DIR``."""
-    return write_and_read(
-        read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    )
+    """Write all documents as token ids of the byte-level vocabulary in ``TOKENIZER_DIR``; what the files hold."""
+    files = new_work_dir(spark, "token-files")
+    write_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), files)
+    return token_checksums(spark, files)

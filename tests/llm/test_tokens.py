@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from lakeaudit.llm import sentence_pieces, token_files
 from lakeaudit.llm.common import read_table
+from lakeaudit.session import new_work_dir
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = st.lists(
@@ -103,17 +104,27 @@ def expected_files(rows: list[tuple]) -> list[tuple]:
     return out
 
 
+def written(docs) -> str:
+    folder = new_work_dir(docs.sparkSession, "token-files")
+    token_files.write_documents(docs, BYTE_LEVEL, folder)
+    return folder
+
+
 def test_token_files_hold_all_documents_in_order(spark, sf0001):
     docs = read_table(spark, sf0001, "documents").repartition(5)
-    found = token_files.write_and_read(docs, BYTE_LEVEL).orderBy("start").collect()
+    folder = written(docs)
+    found = token_files.token_checksums(spark, folder).orderBy("start").collect()
     assert [tuple(r) for r in found] == expected_files([(r["doc_id"], r["text"]) for r in docs.collect()])
+    other = spark.newSession()  # it has nothing but the folder
+    rows = token_files.read_token_files(other, folder).orderBy("start").collect()
+    assert [(*r[:3], zlib.crc32(np.array(r["ids"], "<u4"))) for r in rows] == [tuple(r) for r in found]
 
 
-def test_token_files_of_odd_rows(odd_docs, clashing_docs, no_docs):
-    found = token_files.write_and_read(clashing_docs, BYTE_LEVEL).collect()
+def test_token_files_of_odd_rows(spark, odd_docs, clashing_docs, no_docs):
+    found = token_files.token_checksums(spark, written(clashing_docs)).collect()
     expected = expected_files([(r["doc_id"], r["text"]) for r in odd_docs.collect()])
     # Rows that share an id may stand in either order; what they hold is the same.
     assert sorted((str(r[0]), r[2], r[3]) for r in found) == sorted((str(r[0]), r[2], r[3]) for r in expected)
     places = sorted((r["start"], r["n_tokens"]) for r in found)
     assert places[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
-    assert token_files.write_and_read(no_docs, BYTE_LEVEL).isEmpty()
+    assert token_files.read_token_files(spark, written(no_docs)).isEmpty()

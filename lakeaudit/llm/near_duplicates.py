@@ -124,13 +124,15 @@ def _sets(docs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
             own = [shingles(t or "", length) for t in batch.column("text").to_pylist()]
             marks = [xxhash.xxh3_128_digest(s.tobytes()) for s in own]
             arrays = [pa.array(marks, pa.binary()), pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "mark", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "mark", "shingles"])
 
-    wanted = broadcast_if_bounded(sets.select("id"), 500_000)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-    found = texts.mapInArrow(full, "id long, mark binary, shingles array<long>")
-    # An id may stand in several rows with different texts; the mark tells which one is meant.
-    return found.join(sets.select("id", "mark"), ["id", "mark"], "left_semi").dropDuplicates(["id"]).drop("mark")
+    wanted = sets.select("id.doc_id", "mark", "id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(
+        broadcast_if_bounded(wanted.select("doc_id"), 500_000), "doc_id", "left_semi"
+    )
+    found = texts.mapInArrow(full, "doc_id long, mark binary, shingles array<long>")
+    # A doc_id may stand in several rows, with one text or with different ones; the mark tells which are meant.
+    return found.join(wanted, ["doc_id", "mark"]).dropDuplicates(["id"]).select("id", "shingles")
 
 
 def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -198,7 +200,9 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -
     sets = stored(
         sketches.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("mark")
-        .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "buckets", "bits"))),
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "buckets", "bits")))
+        # Texts that share a doc_id are sets of their own.
+        .select(F.struct("doc_id", F.xxhash64("mark").alias("text")).alias("id"), "mark", "n_shingles", "buckets", "bits"),
         "distinct-sets",
     )
     places = sets.select("id", F.explode("buckets").alias("bucket"))
@@ -264,7 +268,8 @@ def group_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -
     links = links if across.isEmpty() else links.union(confirmed(across, full))
     components = groups if across.isEmpty() else connected(links)
     of_set = stored(
-        sets.join(components, "id", "left").select("mark", F.coalesce("component", "id").alias("component")), "set-components"
+        sets.join(components, "id", "left").select("mark", F.coalesce("component", "id")["doc_id"].alias("component")),
+        "set-components",
     )
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (

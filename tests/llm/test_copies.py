@@ -64,6 +64,14 @@ def test_chains_and_crowds_of_near_copies(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == all_pairs_components(rows, 4)
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    texts = {name: " ".join(f"{name}{k}" for k in range(60)) for name in "abc"}
+    rows = [(5, texts["a"]), (5, texts["b"]), (5, texts["c"]), (5, texts["a"])]
+    rows += [(n, f"{texts[name]} end") for n, name in ((3, "a"), (4, "b"), (9, "c"))]
+    found = group_near_duplicates(spark.createDataFrame(rows, SCHEMA), 4).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (4, 4), (5, 3), (5, 3), (5, 4), (5, 5), (9, 5)]
+
+
 def test_near_duplicates_of_odd_rows(clashing_docs, no_docs):
     rows = group_near_duplicates(clashing_docs).collect()
     assert len(rows) == 11

@@ -34,6 +34,10 @@ END = 0
 #: Documents in a block of the files.
 BLOCK = 256
 
+#: Columns of the two tables.
+BLOCKS = "part int, block int, doc_ids array<long>, counts array<long>, control binary, data binary"
+VOCABULARY = "rank long, id long"
+
 #: Data bytes of the four ids that each control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -209,8 +213,7 @@ def write_token_files(encoded: DataFrame, ranks: np.ndarray, folder: str) -> Non
             )
 
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    schema = "part int, block int, doc_ids array<long>, counts array<long>, control binary, data binary"
-    ordered.mapInArrow(write, schema).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    ordered.mapInArrow(write, BLOCKS).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     by_rank = pa.table({"rank": np.arange(len(ranks)), "id": np.argsort(ranks)})
     encoded.sparkSession.createDataFrame(by_rank).coalesce(1).write.parquet(f"{folder}/vocabulary")
 
@@ -218,10 +221,10 @@ def write_token_files(encoded: DataFrame, ranks: np.ndarray, folder: str) -> Non
 def _read(spark: SparkSession, folder: str, name: str, kind: str, values: Callable[[np.ndarray, np.ndarray], pa.Array]) -> DataFrame:
     """``doc_id, start, n_tokens`` of each document in token files, and what ``values`` makes of the ids of a
     block and of the places where its documents end."""
-    known = spark.read.parquet(f"{folder}/vocabulary").toArrow()  # one row for each id of the vocabulary
+    known = spark.read.schema(VOCABULARY).parquet(f"{folder}/vocabulary").toArrow()  # one row for each id of the vocabulary
     ids_of = np.zeros(len(known), "<u4")
     ids_of[known["rank"].to_numpy()] = known["id"].to_numpy()
-    files = spark.read.parquet(f"{folder}/blocks")
+    files = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):

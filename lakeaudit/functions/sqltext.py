@@ -50,6 +50,10 @@ NUMBER_RE = r"^[0-9]+(\.[0-9]+)*([eE][0-9]+)?$"
 STAR_ITEM_RE = r"^(?:[\p{L}\p{M}\p{Nd}_]+\s*\.\s*)*\*$"
 # An item ending in 'as <name>'; group 1 is the name.
 ENDS_WITH_ALIAS_RE = r"(?is)(?<![\p{L}\p{M}\p{Nd}_.])as\s+([\p{L}\p{M}\p{Nd}_]+)$"
+# An item that ends in 'as `name`', or that is a column reference ending in `name`; group 1 is the name.
+QUOTED_OUTPUT_RE = r"(?is)^(?:.*\sas\s+|(?:(?:[\p{L}\p{M}\p{Nd}_]+|`[^`]+`)\.)*)`([^`]+)`$"
+# A word in backquotes that needs none.
+QUOTED_WORD_RE = r"`([\p{L}\p{M}\p{Nd}_]+)`"
 # '<ref> as <name>' as the whole item.
 PLAIN_RENAME_RE = r"(?is)^((?:[\p{L}\p{M}\p{Nd}_]+\.)*([\p{L}\p{M}\p{Nd}_]+))\s+as\s+([\p{L}\p{M}\p{Nd}_]+)$"
 # 'case when <ref> is null then null ... end as <name>'.
@@ -253,6 +257,12 @@ def output_name(item: Column) -> Column:
     )
 
 
+def unquoted_output_name(item: Column) -> Column:
+    """Output name of an item whose names may stand in backquotes, which are removed."""
+    quoted = F.regexp_extract(item, QUOTED_OUTPUT_RE, 1)
+    return F.when(quoted != "", quoted).otherwise(output_name(F.regexp_replace(item, QUOTED_WORD_RE, "$1")))
+
+
 def plain_rename(item: Column) -> Column:
     """``struct(source, alias)`` of a ``<ref> as <name>`` item, NULL fields otherwise."""
     ref = F.regexp_extract(item, PLAIN_RENAME_RE, 1)

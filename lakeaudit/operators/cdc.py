@@ -59,6 +59,63 @@ def snapshot_as_of(df: DataFrame, keys: Sequence[str], as_of: dt.datetime) -> Da
     return latest_changes(df.where(F.col(COMMIT_TS) <= F.lit(as_of).cast("timestamp_ntz")), keys)
 
 
+def states_at(df: DataFrame, keys: Sequence[str], moments: dict[str, Column], columns: Sequence[str]) -> DataFrame:
+    """State of each key at several moments, from one scan and one shuffle.
+
+    ``moments`` maps a name to the condition that admits the changes known then. The result has the
+    keys and, under each name, a struct of ``columns`` from the winning change (see
+    :func:`latest_changes`), NULL where the key did not exist.
+    """
+    order = F.struct(F.col(VERSION), F.col(COMMIT_TS), change_rank().alias("rank"), F.col(CHANGE_TYPE).alias("type"))
+    change = F.struct(order.alias("o"), F.struct(*[quoted(c) for c in columns]).alias("r"))
+    return (
+        df.where(F.col(CHANGE_TYPE) != "update_preimage")
+        .groupBy(*[quoted(k) for k in keys])
+        .agg(*[F.max(F.when(known, change)).alias(name) for name, known in moments.items()])
+        .select(*[quoted(k) for k in keys], *[F.when(F.col(f"{n}.o.type") != "delete", F.col(f"{n}.r")).alias(n) for n in moments])
+    )
+
+
+def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Change feed between two full extracts of a table: their columns and ``_change_type``.
+
+    A key of ``new`` only is an ``insert``, one of ``old`` only a ``delete`` with its old values, and
+    one whose values differ an ``update_preimage`` and an ``update_postimage``. Keys and values
+    compare exactly, NULL equal to NULL; columns are matched by name, and those of ``old`` must be
+    those of ``new``. The job fails when an extract holds a key twice, as it then has no single state.
+    """
+    if set(old.columns) != set(new.columns):
+        raise ValueError(f"the extracts differ in their columns: {sorted(set(old.columns) ^ set(new.columns))}")
+    row = F.struct(*[quoted(c) for c in new.columns])
+    sides = [df.select(*[quoted(k).alias(f"_k{i}") for i, k in enumerate(keys)], row.alias("_row"), F.lit(is_new).alias("_new"))
+             for df, is_new in ((old, False), (new, True))]
+    before, after = F.col("_before"), F.col("_after")
+    repeated = F.raise_error(F.concat(F.lit("an extract repeats the key "), F.to_json(F.coalesce(after, before))))
+    changed = F.when((F.col("_old_rows") > 1) | (F.col("_new_rows") > 1), repeated.cast("boolean")).otherwise(~before.eqNullSafe(after))
+
+    def change(values: Column, kind: str) -> Column:
+        return F.struct(values.alias("r"), F.lit(kind).alias("t"))
+
+    feed = (
+        F.when(before.isNull(), F.array(change(after, "insert")))
+        .when(after.isNull(), F.array(change(before, "delete")))
+        .otherwise(F.array(change(before, "update_preimage"), change(after, "update_postimage")))
+    )
+    return (
+        sides[0].unionByName(sides[1])
+        .groupBy(*[f"_k{i}" for i in range(len(keys))])
+        .agg(
+            F.max(F.when(~F.col("_new"), F.col("_row"))).alias("_before"),
+            F.max(F.when(F.col("_new"), F.col("_row"))).alias("_after"),
+            F.count_if(~F.col("_new")).alias("_old_rows"),
+            F.count_if(F.col("_new")).alias("_new_rows"),
+        )
+        .where(changed)
+        .select(F.explode(feed).alias("_c"))
+        .select("_c.r.*", F.col("_c.t").alias(CHANGE_TYPE))
+    )
+
+
 def history(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every state of each key with the period in which it held: ``valid_from`` is its commit time,
     ``valid_to`` that of the key's next change, a delete included, or NULL.

@@ -159,6 +159,40 @@ def version_history(log: DataFrame) -> DataFrame:
     )
 
 
+def restorable_versions(listing: DataFrame, log: DataFrame, tables: DataFrame) -> DataFrame:
+    """Per table version: the files it needs, how many of them storage lacks, and whether it can
+    still be read or restored.
+
+    A version needs the files whose latest action up to it is an add; within one version an add
+    beats a remove. Each file contributes only where it enters or leaves the table, and these changes
+    are summed along the versions, so no version's file list is ever built. Files, their history and
+    the listing meet in one shuffle by path.
+    """
+    table = ["database", "table_name"]
+    needed = (
+        log_with_paths(log, tables)
+        .repartition("full_path")
+        .groupBy(*table, "full_path", "version")
+        .agg(F.max("commit_ts").alias("commit_ts"), F.max((F.col("action") == "add").cast("int")).alias("needed"))
+    )
+    earlier = F.lag("needed", 1, 0).over(Window.partitionBy(*table, "full_path").orderBy("version"))
+    stored = listing.select(F.col("path").alias("full_path")).distinct().withColumn("stored", F.lit(True))
+    per_version = (
+        needed.withColumn("change", F.col("needed") - earlier)
+        .join(stored, "full_path", "left")
+        .groupBy(*table, "version")
+        .agg(
+            F.max("commit_ts").alias("commit_ts"),
+            F.sum("change").alias("files"),
+            F.sum(F.when(F.col("stored").isNull(), F.col("change")).otherwise(0)).alias("missing"),
+        )
+    )
+    so_far = Window.partitionBy(*table).orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_version.select(
+        *table, "version", "commit_ts", F.sum("files").over(so_far).alias("files"), F.sum("missing").over(so_far).alias("missing_files")
+    ).withColumn("restorable", F.col("missing_files") == 0)
+
+
 def storage_growth_by_day(log: DataFrame, tables: DataFrame) -> DataFrame:
     """Per table and commit day: bytes added, bytes removed (an unknown remove size taken from
     the file's latest earlier add), net bytes and the running live size."""

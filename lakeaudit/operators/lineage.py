@@ -8,7 +8,7 @@ partially before their exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeaudit.functions import sqltext as s
@@ -195,17 +195,22 @@ def unparsed_scripts(df: DataFrame) -> DataFrame:
     )
 
 
-def table_lineage(df: DataFrame) -> DataFrame:
-    """Per script: the object its CREATE statement makes and the table its select list reads."""
-    p = parse_scripts(df)
-    has_list = F.size("_items") > 0
+def _target_object() -> Column:
+    """Object that the CREATE statement before the select list of a parsed script makes."""
     prefix = F.when(
         F.col("_bounds.sel").isNotNull(),
         F.array_join(F.slice("_toks", F.lit(1), F.col("_bounds.sel") - 1), ""),
     ).otherwise(F.array_join("_toks", ""))
+    return s.create_target(prefix)
+
+
+def table_lineage(df: DataFrame) -> DataFrame:
+    """Per script: the object its CREATE statement makes and the table its select list reads."""
+    p = parse_scripts(df)
+    has_list = F.size("_items") > 0
     return p.select(
         "query_id",
-        s.create_target(prefix).alias("target_object"),
+        _target_object().alias("target_object"),
         F.when(has_list, s.source_table(F.col("_toks"), F.col("_bounds"))).alias("source_table"),
     )
 
@@ -290,13 +295,9 @@ def column_impact(df: DataFrame) -> DataFrame:
     distinct before the shuffle, which is partially aggregated.
     """
     p = parse_scripts(df).where(F.size("_items") > 0)
-    prefix = F.when(
-        F.col("_bounds.sel").isNotNull(),
-        F.array_join(F.slice("_toks", F.lit(1), F.col("_bounds.sel") - 1), ""),
-    ).otherwise(F.array_join("_toks", ""))
     used = p.select(
         "query_id",
-        s.create_target(prefix).alias("target_object"),
+        _target_object().alias("target_object"),
         s.source_table(F.col("_toks"), F.col("_bounds")).alias("source_table"),
         F.explode(F.array_distinct(_sources(F.col("_items")))).alias("source_column"),
     ).where(F.col("source_column") != "*")
@@ -304,3 +305,34 @@ def column_impact(df: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("target_object")).alias("targets"),
         F.count(F.lit(1)).alias("scripts"),
     )
+
+
+def view_changes(df: DataFrame) -> DataFrame:
+    """Columns that each script of an object adds or drops against the object's previous script.
+
+    ``df`` has ``modified_ts`` beside the columns of a script table; an object's scripts are ordered by
+    it, then by ``query_id``. Names are compared and returned in lower case. Scripts with an item ``*``
+    or ``q.*`` are passed over, since their columns are unknown, and so are items without an output
+    name. The window sorts one row per script, which carries column names only.
+    """
+    p = parse_scripts(df).where(F.size("_items") > 0)
+    names = F.transform("_items", lambda x: F.lower(s.unquoted_output_name(x["item"])))
+    scripts = p.where(~F.exists("_items", lambda x: x["item"].rlike(s.STAR_ITEM_RE))).select(
+        "query_id",
+        "modified_ts",
+        F.lower(_target_object()).alias("target_object"),
+        F.array_distinct(F.filter(names, lambda n: n.isNotNull())).alias("_columns"),
+    )
+    in_order = Window.partitionBy("target_object").orderBy("modified_ts", "query_id")
+    compared = scripts.where(F.col("target_object").isNotNull()).select(
+        "*", F.lag(F.struct("query_id", "_columns")).over(in_order).alias("_previous")
+    )
+
+    def only(these, those, change: str) -> Column:
+        return F.transform(F.array_except(these, those), lambda c: F.struct(c.alias("column_name"), F.lit(change).alias("change")))
+
+    previous = F.col("_previous._columns")
+    changes = F.concat(only("_columns", previous, "added"), only(previous, F.col("_columns"), "dropped"))
+    return compared.where(F.col("_previous").isNotNull()).select(
+        "query_id", F.col("_previous.query_id").alias("previous_query_id"), "target_object", F.inline(changes)
+    )

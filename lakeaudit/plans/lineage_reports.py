@@ -96,3 +96,9 @@ def schema_check_report(spark: SparkSession, lake_dir: str) -> DataFrame:
 def column_impact_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Objects built from each bronze column, for impact analysis of column changes."""
     return L.column_impact(_scripts(spark, lake_dir))
+
+
+def view_changes_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Columns that each new script of a silver object adds or drops, before dependants break."""
+    scripts = Lake(spark, lake_dir).table(SCRIPTS)
+    return L.view_changes(scripts.withColumnRenamed("script_id", "query_id"))

@@ -50,6 +50,12 @@ def vacuum_candidates_report(spark: SparkSession, lake_dir: str, as_of: dt.datet
     return files.vacuum_candidates(lake.table("file_listing"), lake.table("commit_log"), tables, as_of)
 
 
+def restorable_versions_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Versions of each table with the files they need and whether storage still holds them all."""
+    lake, tables = _inputs(spark, lake_dir)
+    return files.restorable_versions(lake.table("file_listing"), lake.table("commit_log"), tables)
+
+
 def version_history_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Files and bytes added and removed by every table version."""
     return files.version_history(Lake(spark, lake_dir).table("commit_log"))
@@ -186,6 +192,18 @@ SELECT database, table_name, full_path AS path, add_size AS size_bytes, add_vers
 FROM s WHERE last_action = 'add' AND full_path NOT IN (SELECT path FROM file_listing)
 """
 
+RESTORABLE_VERSIONS_SQL = _FILE_STATE_SQL + """,
+v AS (SELECT database, table_name, version, max(commit_ts) AS commit_ts FROM l GROUP BY ALL),
+n AS (
+  SELECT v.database, v.table_name, v.version, l.full_path
+  FROM v JOIN l ON l.database = v.database AND l.table_name = v.table_name AND l.version <= v.version
+  GROUP BY ALL HAVING max(l.version) = max(l.version) FILTER (WHERE l.action = 'add'))
+SELECT v.*, count(n.full_path) AS files,
+       count(n.full_path) FILTER (WHERE n.full_path NOT IN (SELECT path FROM file_listing)) AS missing_files,
+       missing_files = 0 AS restorable
+FROM v LEFT JOIN n USING (database, table_name, version) GROUP BY ALL
+"""
+
 VACUUM_CANDIDATES_SQL = _FILE_STATE_SQL + """
 SELECT f.database, f.table_name, f.path, f.size_bytes,
        CASE WHEN s.full_path IS NULL THEN 'untracked' ELSE 'removed' END AS reason

@@ -19,6 +19,7 @@ TABLES = ["journal_entry_cdc", "gl_account_text_cdc", "commitment_item_cdc"]
     ("job", "sql"),
     [
         (reports.actuals_report, reports.ACTUALS_BY_MONTH_SQL),
+        (reports.restated_report, reports.ACTUALS_RESTATED_SQL),
         (reports.history_report, reports.SILVER_HISTORY_SQL),
         (reports.open_issues_report, reports.OPEN_ISSUES_SQL),
         (silver_buckets.merge_journal, silver_buckets.SILVER_JOURNAL_SQL),

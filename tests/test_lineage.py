@@ -152,3 +152,16 @@ def test_column_impact_composes_table_and_column_lineage(spark, sf001):
             entry[1] += 1
     got = {(r["source_table"], r["source_column"]): [set(r["targets"]), r["scripts"]] for r in L.column_impact(df).collect()}
     assert got == expected
+
+
+def test_view_changes_between_scripts_of_one_object(spark):
+    """Scripts made up for the test; the third has unknown columns, the last belongs to another object."""
+    texts = ["create view silver.plan as select a, b as Total from t", "create or replace view PLAN as select A, t.c, cast(b as int) from t",
+             "create view plan as select t.* from t", "create view plan as select c, sum(x) as `Net Amount`, `t`.`d` from t",
+             "create view other as select z from t", "select a from t", None]
+    df = scripts(spark, texts).withColumn("modified_ts", F.lit("2026-01-01").cast("timestamp_ntz"))
+    got = sorted(tuple(r) for r in L.view_changes(df).collect())
+    assert got == [
+        (1, 0, "plan", "c", "added"), (1, 0, "plan", "total", "dropped"),
+        (3, 1, "plan", "a", "dropped"), (3, 1, "plan", "d", "added"), (3, 1, "plan", "net amount", "added"),
+    ]

@@ -234,3 +234,22 @@ def test_renames_and_output_names_match_python_reading(spark, data_root):
             if len(ns) > 1:
                 exp_collisions[(r["query_id"], s)] = sorted(ns)
     assert got_collisions == exp_collisions
+
+
+def test_view_changes_match_python_reading(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        df = Lake(spark, f"{data_root}/{folder}").table("sql_scripts").withColumnRenamed("script_id", "query_id")
+        targets = {r["query_id"]: r["target_object"] for r in L.table_lineage(scripts_table(df.withColumnRenamed("query_id", "script_id"))).collect()}
+        newest, expected = {}, []
+        for r in sorted(df.collect(), key=lambda r: (r["modified_ts"], r["query_id"])):
+            items, target = select_items(r["sql_text"]), targets[r["query_id"]]
+            if not items or target is None or any(item_source(x) == "*" for x in items):
+                continue
+            names = {n.lower() for n in map(output_name, items) if n is not None}
+            before = newest.get(target.lower())
+            if before:
+                for change, left in (("added", names - before[1]), ("dropped", before[1] - names)):
+                    expected += [(r["query_id"], before[0], target.lower(), n, change) for n in left]
+            newest[target.lower()] = (r["query_id"], names)
+        assert sorted(tuple(r) for r in L.view_changes(df).collect()) == sorted(expected)
+        assert expected

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from lakeaudit.llm.common import read_table, slices
 
-#: Most labelled, and most unlabelled, documents to learn from.
-SAMPLE = 8_000
+#: Most labelled documents to learn from.
+LABELLED = 8_000
+#: Most unlabelled documents among which the views label for each other; all documents are scored.
+UNLABELLED = 8_000
 ROUNDS = 3
 #: Share of the unlabelled documents that a view labels in each round, and how sure it must be.
 TAUGHT, SURE = 0.1, 0.95
@@ -185,9 +187,9 @@ def toxic_words(slots: np.ndarray, cuts: np.ndarray, clean: np.ndarray) -> Linea
     return model
 
 
-def sample_slots(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tuple[list, list[np.ndarray]]:
-    """Both views, and the labels for quality and for not being toxic, of up to ``size`` labelled
-    and ``size`` other documents, chosen by a hash of the id."""
+def sample_slots(docs: DataFrame, labels: DataFrame, most_labelled: int, most_unlabelled: int) -> tuple[list, list[np.ndarray]]:
+    """Both views, and the labels for quality and for not being toxic, of up to ``most_labelled`` labelled
+    and ``most_unlabelled`` other documents, chosen by a hash of the id."""
     labelled = (
         labels.filter("doc_id is not null and (quality is not null or toxic is not null)")
         .groupBy("doc_id")
@@ -198,10 +200,10 @@ def sample_slots(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tupl
     )
     order = F.xxhash64("doc_id")
     ids = docs.select("doc_id").filter("doc_id is not null")
-    known = labelled.join(ids, "doc_id", "left_semi").orderBy(order).limit(size)
-    other = ids.join(labelled, "doc_id", "left_anti").orderBy(order).limit(size)
+    known = labelled.join(ids, "doc_id", "left_semi").orderBy(order).limit(most_labelled)
+    other = ids.join(labelled, "doc_id", "left_anti").orderBy(order).limit(most_unlabelled)
     other = other.withColumns({c: F.lit(None).cast("double") for c in ("good", "clean")})
-    chosen = known.unionByName(other)  # 2 * size rows at most
+    chosen = known.unionByName(other)  # as many rows as both limits allow
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -231,16 +233,21 @@ def sample_slots(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tupl
     return views, [table.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ("good", "clean")]
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify(
+    docs: DataFrame, labels: DataFrame, most_labelled: int = LABELLED, most_unlabelled: int = UNLABELLED
+) -> DataFrame:
     """``doc_id, score, text_score, page_score, kept`` for every row of ``docs``.
 
+    The views learn from up to ``most_labelled`` labelled documents and label up to ``most_unlabelled``
+    others for each other; without others they learn from the labels alone.
+
     ``score`` is the lower of two chances: that a document is of good quality, and that it is not
     toxic. NULL and empty texts are scored as texts without words. Labels without an id are left
     out, contradicting ones count as bad. A target without five labels of each kind cannot be learned
     and fails no document; without both targets scores are NULL. Repeated rows are scored alike; further
     columns are ignored.
     """
-    views, goals = sample_slots(docs, labels)
+    views, goals = sample_slots(docs, labels, most_labelled, most_unlabelled)
     rows = docs.select(F.col("doc_id").cast("long"), "text", "lang", "source")
     learnable = [min((goal == 1).sum(), (goal == 0).sum()) >= 5 for goal in goals]
     if not any(learnable):

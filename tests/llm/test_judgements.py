@@ -168,6 +168,8 @@ def test_classifier_on_odd_rows(spark, clashing_docs, no_docs):
     rows = classify(taught.union(clashing_docs.select(taught.columns).withColumn("doc_id", F.col("doc_id") + 1000)), many).collect()
     assert len(rows) == 111 and all(r["score"] is not None for r in rows)
     assert classify(no_docs, labels).isEmpty()
+    alone = classify(taught, many, most_labelled=60, most_unlabelled=0).collect()  # no others to teach each other with
+    assert sum(r["kept"] == (r["doc_id"] > 50) for r in alone) == 100
 
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"

@@ -113,17 +113,35 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, check=None, roo
     """Write ``df`` as a new version of table ``name`` and switch the table to it.
 
     ``check`` (a function of the written DataFrame) runs on the new files before the switch and
-    raises to keep the old version. Returns the new folder.
+    raises to keep the old version. Returns the new folder. If the columns change, the table is
+    registered anew, so that for a moment the catalog does not list it.
     """
     path = new_version_path(spark, name, root)
     df.write.parquet(path)
     written = spark.read.parquet(path)
     if check is not None:
         check(written)
-    point_table_at(spark, name, path, root)
+    if table_exists(spark, name) and _columns(spark.table(quote_name(name))) != _columns(written):
+        _register_anew(spark, name, path, root)
+    else:
+        point_table_at(spark, name, path, root)
     return path
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+def _register_anew(spark: SparkSession, name: str, path: str, root: str | None) -> None:
+    """Replace the catalog entry of ``name``, as switching its location would keep the old columns."""
+    if spark.catalog.getTable(quote_name(name)).tableType != "EXTERNAL":
+        raise SchemaConflict(f"{name} has other columns and holds files of its own, which a replacement would delete")
+    before = table_files(spark, name)
+    spark.sql(f"DROP TABLE {quote_name(name)}")  # its files stay
+    point_table_at(spark, name, path, root)
+    record_left_files(spark, name, before, root)
+
+
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Register existing files as table ``name`` without copying them; the schema comes from
     the files, and so do the partitions of a partitioned folder. Dropping the table later leaves

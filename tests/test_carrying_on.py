@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lakeaudit.operators import files
-from lakeaudit.plans import maintenance_reports, silver_jobs
+from lakeaudit.plans import maintenance_reports, silver_jobs, silver_scripts
 from lakeaudit.session import unique_name
 from lakeaudit.sources import tables
 from lakeaudit.sources.lake import KeyRegistry, Lake
@@ -47,3 +47,23 @@ def test_maintenance_reports_the_table_at_fault(spark, sf0001, monkeypatch):
             assert r["status"] == "error" and "no such disk" in r["error"] and r["files"] is None
         else:
             assert tuple(r) == whole[tuple(r)[:3]]
+
+
+def test_scripts_fill_their_silver_tables(spark):
+    """Scripts and rows made up for the test: two good tables, one of them made twice, and a script that fails."""
+    bronze, silver = unique_name("bronze"), unique_name("silver")
+    plans = spark.createDataFrame([("a", "1", ""), ("b", "x", ""), ("c", "3", "null_key")], "Plan string, Year string, _quality_ak string")
+    tables.replace_table(spark, f"{bronze}.plans", plans)
+    texts = [
+        "create view silver.all_plans as select Plan from bronze.plans",
+        "-- only clean rows\ncreate or replace view silver.clean_plans as\nselect p.Plan as plan, try_cast(p.Year as int) as year, 'bronze.x' as origin\nfrom bronze.plans p where _quality_ak = '';",
+        "create view silver.lost as select a from bronze.absent",
+        "drop view silver.clean_plans",
+        "create or replace view silver.all_plans as select Plan, count(*) as n from bronze.plans group by Plan",
+    ]
+    scripts = spark.createDataFrame([(i, t, f"/sql/s{i}.sql") for i, t in enumerate(texts)], "query_id bigint, sql_text string, script_path string")
+    done = {r["query_id"]: r for r in silver_scripts.run_scripts(spark, scripts, silver, {"bronze": bronze}).collect()}
+    assert [done[i]["status"] for i in range(5)] == ["ok", "ok", "error", "no_query", "ok"]
+    assert (done[0]["rows"], done[1]["rows"]) == (3, 2) and "absent" in done[2]["error"]
+    assert sorted(map(tuple, spark.table(f"{silver}.clean_plans").collect())) == [("a", 1, "bronze.x"), ("b", None, "bronze.x")]
+    assert sorted(map(tuple, spark.table(f"{silver}.all_plans").collect())) == [("a", 1), ("b", 1), ("c", 1)]

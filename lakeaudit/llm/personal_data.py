@@ -2,7 +2,7 @@
 
 Strict formats give the certain spans. Wide generators propose further spans that may overlap each
 other, such as a phone number without its country code or an address with blanks around the at
-sign. Boosted trees judge these by their format and the words around them; they learn from the
+sign. Boosted trees judge these by their format and the words around them; they learn from all
 proposals that the strict formats decide, without seeing what those formats insist on. For each
 kind the threshold is the lowest score at which held-out proposals reach ``PRECISION``.
 """
@@ -25,8 +25,6 @@ from lakeaudit.llm.common import read_table, slices, stored
 
 KINDS = ("email", "ip", "card", "phone")
 PRECISION = 0.95
-#: Most proposals that the trees learn from.
-SAMPLE = 20_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -173,9 +171,7 @@ def _judged(wide: DataFrame) -> DataFrame | None:
 
     None if the settled proposals do not hold enough of both outcomes to learn from.
     """
-    settled = stored(
-        wide.filter("goal is not null").orderBy(F.xxhash64("row", "start", "kind")).limit(SAMPLE), "pii-settled"
-    )
+    settled = stored(wide.filter("goal is not null"), "pii-settled")
     held = F.pmod(F.xxhash64(F.lit("held"), "row"), F.lit(4)) == 0
     outcomes = {(r["held"], r["goal"]): r["count"] for r in settled.groupBy(held.alias("held"), "goal").count().collect()}
     if min(outcomes.get((h, g), 0) for h in (True, False) for g in (0.0, 1.0)) < 5:
@@ -185,11 +181,10 @@ def _judged(wide: DataFrame) -> DataFrame | None:
         vectors(settled.filter(~held))
     )
     sure = lambda df: trees.transform(vectors(df)).withColumn("sure", vector_to_array("probability")[1])
-    ranked = Window.partitionBy("kind").orderBy(F.desc("sure"))  # SAMPLE rows at most
-    right = F.avg("goal").over(ranked.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    thresholds = (
-        sure(settled.filter(held)).withColumn("right", right).filter(F.col("right") >= PRECISION).groupBy("kind").agg(F.min("sure").alias("least"))
-    )
+    scores = sure(settled.filter(held)).groupBy("kind", "sure").agg(F.sum("goal").alias("hits"), F.count("goal").alias("n"))
+    ranked = Window.partitionBy("kind").orderBy(F.desc("sure"))  # one row for each score that the trees give
+    right = F.sum("hits").over(ranked) / F.sum("n").over(ranked)
+    thresholds = scores.withColumn("right", right).filter(F.col("right") >= PRECISION).groupBy("kind").agg(F.min("sure").alias("least"))
     return (
         sure(wide.filter("goal is null"))
         .join(F.broadcast(thresholds), "kind")  # one row for each kind

@@ -225,6 +225,26 @@ def test_personal_data_of_odd_rows(clashing_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).isEmpty()
 
 
+def test_trees_learn_from_every_settled_proposal(spark, monkeypatch):
+    learned = []
+
+    class Recorded(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorded)
+    goal = F.when(F.col("id") < 30_000, (F.col("id") % 2).cast("double"))  # the last ten are not settled
+    wide = spark.range(30_010).select(
+        F.col("id").alias("row"), F.lit("phone").alias("kind"), F.lit(0).alias("start"), F.lit(9).alias("end"),
+        F.array((F.col("id") % 2).cast("double"), F.lit(1.0)).alias("features"), goal.alias("goal"),
+    )
+    accepted = personal_data._judged(wide)
+    held = wide.filter("goal is not null").filter(F.pmod(F.xxhash64(F.lit("held"), "row"), F.lit(4)) == 0).count()
+    assert learned == [30_000 - held]
+    assert {r["row"] for r in accepted.collect()} == {30_001, 30_003, 30_005, 30_007, 30_009}
+
+
 def test_shards_are_whole_even_and_stable(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
     rows = sharding.shard_documents(docs, sharding.even_tree()).collect()

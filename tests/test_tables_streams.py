@@ -15,7 +15,7 @@ from lakeaudit.operators import lineage as L
 from lakeaudit.operators import quality as q
 from lakeaudit.operators import silver as sv
 from lakeaudit.plans.silver_scripts import qualify
-from lakeaudit.plans import quality_runs, table_jobs
+from lakeaudit.plans import lineage_jobs, quality_runs, table_jobs
 from lakeaudit.session import unique_name
 from lakeaudit.sources import tables
 from lakeaudit.sources.lake import Lake
@@ -218,6 +218,24 @@ def test_lineage_stream_and_folder_scan(spark):
     assert bag(lineage.collect()) == bag([("a.sql", 1, "plain", "x", "x"), ("a.sql", 2, "plain", "y", "z"), ("b.sql", 1, "cast", "q", "r")])
 
 
+def test_lineage_catalog_opens_script_files_once(spark, tmp_path, monkeypatch):
+    # Made-up scripts for the test.
+    for name, text in {"a.sql": "select t.x, y as z from t", "b.sql": "drop table u"}.items():
+        (tmp_path / name).write_text(text)
+    read, replace = [], tables.replace_table
+
+    def recorded(spark, name, df, **options):
+        read.extend(df.inputFiles())
+        return replace(spark, name, df, **options)
+
+    monkeypatch.setattr(tables, "replace_table", recorded)
+    lineage, unparsed = f"lineage.{unique_name('items')}", f"lineage.{unique_name('unparsed')}"
+    got = lineage_jobs.build_lineage_catalog(spark, str(tmp_path), lineage, unparsed)
+    assert bag(got.collect()) == bag([("a.sql", 1, "plain", "x", "x"), ("a.sql", 2, "plain", "y", "z")])
+    assert [tuple(r) for r in spark.table(unparsed).collect()] == [("b.sql", "no_select_list")]
+    assert read and not any(f.endswith(".sql") for f in read)  # both tables come from texts read before
+
+
 def test_maintenance_carries_on_and_reports_replaced_files(spark, tmp_path):
     db = unique_name("upkeep")
     spark.sql(f"CREATE DATABASE {db}")

@@ -67,3 +67,22 @@ def test_scripts_fill_their_silver_tables(spark):
     assert (done[0]["rows"], done[1]["rows"]) == (3, 2) and "absent" in done[2]["error"]
     assert sorted(map(tuple, spark.table(f"{silver}.clean_plans").collect())) == [("a", 1, "bronze.x"), ("b", None, "bronze.x")]
     assert sorted(map(tuple, spark.table(f"{silver}.all_plans").collect())) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_replaced_files_are_recorded_once_for_each_silver_table(spark, monkeypatch):
+    """Scripts made up for the test: one silver table is made three times."""
+    silver, recorded, record = unique_name("silver"), [], tables.record_left_files
+
+    def counted(spark, name, files, root=None):
+        recorded.extend([name] if files else [])
+        record(spark, name, files, root)
+
+    monkeypatch.setattr(tables, "record_left_files", counted)
+    scripts = spark.createDataFrame(
+        [(i, f"create view silver.numbers as select {i} as n{i // 2}", f"/sql/s{i}.sql") for i in range(3)],
+        "query_id bigint, sql_text string, script_path string",
+    )
+    assert {r["status"] for r in silver_scripts.run_scripts(spark, scripts, silver).collect()} == {"ok"}
+    assert recorded == [f"{silver}.numbers"]
+    left = {r["path"] for r in tables.left_files(spark, f"{silver}.numbers").collect()}
+    assert len(left) == 2 and not left & {*tables.table_files(spark, f"{silver}.numbers")}

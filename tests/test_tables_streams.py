@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from table_rows import bag
 from lakeaudit.operators import lineage as L
@@ -218,6 +219,34 @@ def test_lineage_stream_and_folder_scan(spark):
     assert bag(lineage.collect()) == bag([("a.sql", 1, "plain", "x", "x"), ("a.sql", 2, "plain", "y", "z"), ("b.sql", 1, "cast", "q", "r")])
 
 
+def test_lineage_stream_runs_one_job_for_a_small_batch(spark, tmp_path):
+    (tmp_path / "scripts").mkdir()
+    for i in range(50):  # made-up scripts for the test
+        (tmp_path / "scripts" / f"{i}.sql").write_text(f"select c{i} from t")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(setting)
+    runs = []
+
+    class Started(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            runs.append(str(event.runId))
+
+        def onQueryProgress(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    listener = Started()
+    spark.streams.addListener(listener)
+    streams.lineage_stream(spark, f"{tmp_path}/scripts", f"{tmp_path}/out", f"{tmp_path}/ck", max_files_per_trigger=50)
+    spark.streams.removeListener(listener)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(runs[0])
+    assert len(jobs) == 1 and spark.conf.get(setting) == before
+    got = {r["file_name"]: r["columns"] for r in streams.stream_lineage(spark, f"{tmp_path}/out").collect()}
+    assert got == {f"{i}.sql": [f"c{i}"] for i in range(50)}
+
+
 def test_lineage_catalog_opens_script_files_once(spark, tmp_path, monkeypatch):
     # Made-up scripts for the test.
     for name, text in {"a.sql": "select t.x, y as z from t", "b.sql": "drop table u"}.items():

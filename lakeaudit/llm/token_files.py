@@ -18,9 +18,11 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ from lakeaudit.session import new_work_dir
 END = 0
 #: Documents in a block of the files.
 BLOCK = 256
+#: Bytes of text that are encoded together, roughly.
+TEXT_BYTES = 8 * 1024 * 1024
 
 #: Columns of the two tables.
 BLOCKS = "part int, block int, doc_ids array<long>, counts array<long>, control binary, data binary"
@@ -45,10 +49,6 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 LETTERS = re.compile(r" ?[^\W\d_]+")
 
 
-class BlankRun(ValueError):
-    """A piece whose last character is white space, so that a token may reach over the blank after it."""
-
-
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of ``ranks``."""
     ranks = ranks.astype("<u4")
@@ -71,16 +71,16 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 class TextEncoder(dict):
     """Ids of whole texts by a byte-level BPE file of the ``tokenizers`` library, as bytes.
 
-    A token never reaches over a blank that follows another character, so a text is cut there and
-    the ids of each distinct piece are worked out once. A piece is looked up without the blank
-    before it; a text's first piece, which has none, is marked by a leading blank.
+    A token never reaches over a blank that follows another character, so texts are cut there and
+    the ids of each distinct piece are worked out once. The encoder maps pieces to their ids, without
+    the blank before them; a text's first piece, which has none, is marked by a leading blank. A piece
+    that is empty or ends in white space has None, as a token may reach over the blank after it.
 
-    The encoder itself maps the pieces that keep coming back; that map is small enough for the
-    processor's cache. ``known`` maps all pieces.
+    Many texts are encoded together, so that a piece is looked up once for all of them.
     """
 
-    #: Pieces in the small map and in the large one.
-    COMMON, LIMIT = 40_000, 2_000_000
+    #: Most pieces that are kept.
+    LIMIT = 2_000_000
 
     def __init__(self, path: str):
         super().__init__()
@@ -88,62 +88,71 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.kind = _id_type(self.tokenizer.get_vocab_size())
-        self.known: dict[str, bytes] = {}
         # Byte-level files write each byte as a character: printable ones as they are, the rest from 256 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = iter(range(256, 512))
         self.spelling = {b: b if b in printable else next(rest) for b in range(256)}
         self.blank = chr(self.spelling[32])
-        self.line_end = self.bytes_of(self.tokenizer.encode("\n", add_special_tokens=False).ids)
+        self.line_end = self._encode("\n")
 
     def bytes_of(self, ids: list[int]) -> bytes:
         return array("H" if self.kind.itemsize == 2 else "I", ids).tobytes()
 
-    def _encode(self, piece: str) -> bytes:
-        letters = piece.removeprefix(" ")
-        if letters.isalpha():  # letters and the blank before them are one word to the pre-tokenizer
-            word = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.spelling)
-            return self.bytes_of([t.id for t in self.model.tokenize(word if piece[0] == " " else self.blank + word)])
-        text = piece[1:] if piece[:1] == " " else f" {piece}"
+    def _encode(self, text: str) -> bytes:
         return self.bytes_of(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_parts(self, piece: str) -> bytes:
+    def _encode_word(self, letters: str, before: str) -> bytes:
+        """Ids of letters and the blank before them, if any: one word to the pre-tokenizer."""
+        word = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.spelling)
+        return self.bytes_of([t.id for t in self.model.tokenize(before + word)])
+
+    def _encode_piece(self, piece: str) -> bytes:
         """Ids of a piece, cut where the pre-tokenizer cuts it: at a line end, and after its first letters."""
+        if piece.isalpha():
+            return self._encode_word(piece, self.blank)
+        if piece[0] == " " and piece[1:].isalpha():
+            return self._encode_word(piece[1:], "")
         if piece.count("\n") == 1:
             before, after = piece.split("\n")
             if before and after and not before[-1].isspace() and not after[0].isspace():
                 return self[before] + self.line_end + self[f" {after}"]
         letters = LETTERS.match(piece)
-        if letters and letters.end() < len(piece) and letters[0].removeprefix(" ").isalpha():
+        if letters and letters[0].removeprefix(" ").isalpha():
             return self[letters[0]] + self[f" {piece[letters.end():]}"]
-        return self._encode(piece)
+        return self._encode(piece[1:] if piece[0] == " " else f" {piece}")
 
-    def __missing__(self, piece: str) -> bytes:
-        known = self.known
-        ids = known.get(piece)
-        if ids is not None:
-            if len(self) >= self.COMMON:
+    def __missing__(self, piece: str) -> bytes | None:
+        ids = None if not piece or piece[-1].isspace() else self._encode_piece(piece)
+        if len(piece) < 100:
+            if len(self) >= self.LIMIT:
                 self.clear()
             self[piece] = ids
-            return ids
-        if piece[-1:].isspace() or not piece:
-            raise BlankRun
-        if len(known) >= self.LIMIT:
-            known.clear()
-        ids = self._encode_parts(piece)
-        if len(piece) < 100:
-            known[piece] = ids
         return ids
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text; NULL counts as empty."""
+        texts = pc.fill_null(texts, "")
+        cut = pc.split_pattern(texts, " ")
+        places = cut.offsets.to_numpy()
+        pieces = cut.flatten().dictionary_encode()
+        firsts = pc.list_element(cut, 0).to_pylist()
+        ids = [self[p] for p in chain(pieces.dictionary.to_pylist(), (f" {p}" for p in firsts))]
+        which = pieces.indices.to_numpy().copy()
+        which[places[:-1]] = np.arange(len(pieces.dictionary), len(ids))
+        found = pa.array(ids, pa.binary()).take(pa.array(which))
+        _, ends, data = found.buffers()
+        ends = np.frombuffer(ends, np.int32)[places]
+        whole = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), data])
+        if found.null_count:
+            at = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+            mask = np.zeros(len(texts), bool)
+            mask[np.searchsorted(places, at, "right") - 1] = True
+            again = [self._encode(t) for t in texts.filter(pa.array(mask)).to_pylist()]
+            whole = pc.replace_with_mask(whole, pa.array(mask), pa.array(again, pa.binary()))
+        return whole
+
     def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        pieces = text.split(" ")
-        pieces[0] = f" {pieces[0]}"
-        try:
-            return b"".join(map(self.__getitem__, pieces))
-        except BlankRun:  # such pieces are never kept, so each text that holds one comes here
-            return self._encode(f" {text}")
+        return self.encode(pa.array([text], pa.string()))[0].as_py()
 
 
 @cache
@@ -159,12 +168,12 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         end = encoder.bytes_of([END])
-        for batch in slices(batches):
-            ids = [encoder(t or "") + end for t in batch.column("text").to_pylist()]
-            counts = pa.array([len(x) // len(end) for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"]
-            )
+        for batch in batches:
+            rows = max(1, batch.num_rows * TEXT_BYTES // max(1, batch.nbytes))
+            for part in slices([batch], rows):
+                ids = pc.binary_join_element_wise(encoder.encode(part.column("text")), end, b"")
+                counts = pc.divide(pc.binary_length(ids), len(end)).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, ids], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, n_tokens long, ids binary"

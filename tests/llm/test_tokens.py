@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,6 +90,22 @@ def test_byte_level_ids_equal_those_of_the_library(text):
     assert ids.tolist() == Tokenizer.from_file(BYTE_LEVEL).encode(text, add_special_tokens=False).ids if text else not len(ids)
 
 
+def test_texts_encoded_together_look_up_each_piece_once():
+    class Counting(token_files.TextEncoder):
+        asked = Counter()
+
+        def __getitem__(self, piece):
+            self.asked[piece] += 1
+            return super().__getitem__(piece)
+
+    texts = ["one sea, one land", None, "", "two  blanks", "the sea and\nthe land", " sea", "land ", "one land"] * 20
+    encoder = Counting(BYTE_LEVEL)
+    library = Tokenizer.from_file(BYTE_LEVEL)
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    assert found == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert encoder.asked["land"] == 1
+
+
 @given(st.lists(st.integers(0, (1 << 32) - 1)))
 def test_packed_ranks_come_back(ranks):
     values = np.array(ranks, np.uint32)
